@@ -16,3 +16,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python-side stages (XLSX packaging, mail messages, dispatch) are shipped to executors by value,
+# so the executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -23,6 +23,7 @@ class Kpi:
     key: str
     agg: Column          # aggregate expression over the slice rows
     integral: bool = False
+    empty: str = "-"     # display value for a slice with no rows
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ PORTFOLIO = ReportSpec(
         Kpi("total_collected", F.sum("collected_eur")),
         Kpi("avg_collection_rate", F.avg("collection_rate")),
         Kpi("total_cases", F.sum("total_cases").cast("bigint"), integral=True),
-        Kpi("portfolios", F.count(F.lit(1)), integral=True),
+        Kpi("portfolios", F.count(F.lit(1)), integral=True, empty="0"),
     ),
     amount="total_outstanding_eur",
 )
@@ -115,3 +116,27 @@ def ranked_rows(spec: ReportSpec, source: DataFrame, name: str = "report_rank")
 def kpis_by_key(spec: ReportSpec, source: DataFrame) -> DataFrame:
     """One row per distinct key value with the report's KPIs, in one fused aggregate."""
     return source.groupBy(spec.key).agg(*spec.kpi_aggregates())
+
+
+def _aging_bucket(days: Column) -> Column:
+    return (F.when(days.isNull(), F.lit(None).cast("string")).when(days <= 30, F.lit("0-30"))
+            .when(days <= 60, F.lit("31-60")).when(days <= 90, F.lit("61-90")).otherwise(F.lit("90+")))
+
+
+# A report type added purely as data: how long each region's portfolios take to collect.
+AGING = ReportSpec(
+    name="aging_report",
+    source="portfolio_data",
+    key="region",
+    columns=("region", "client_name", "portfolio_type", "avg_days_to_collect", "total_outstanding_eur",
+             "collected_eur", "month_date"),
+    derived=(("aging_bucket", _aging_bucket(F.col("avg_days_to_collect"))),),
+    order=(("avg_days_to_collect", "desc"), ("total_outstanding_eur", "desc")),
+    kpis=(
+        Kpi("avg_days_to_collect", F.avg("avg_days_to_collect")),
+        Kpi("max_days_to_collect", F.max("avg_days_to_collect").cast("bigint"), integral=True),
+        Kpi("over_90_days_rate", F.avg(F.when(F.col("avg_days_to_collect") > 90, 1.0).otherwise(0.0))),
+        Kpi("total_outstanding", F.sum("total_outstanding_eur")),
+    ),
+    amount="total_outstanding_eur",
+)

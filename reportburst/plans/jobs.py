@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions import formatting, stamps
-from reportburst.operators import audit, burst, recipients, reports
+from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports
+from reportburst.plans import distribution
+from reportburst.session import fresh_dir
 from reportburst.sources import tables as tbl
+from reportburst.streaming import hourly
 
 
 def _t(spark: SparkSession, namespace: str) -> tbl.Tables:
@@ -122,9 +125,8 @@ def format_cells(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def format_kpis(spark: SparkSession, namespace: str) -> DataFrame:
-    from reportburst.operators.render import kpi_entries
     t = _t(spark, namespace)
-    parts = [kpi_entries(spec, reports.kpis_by_key(spec, _sources(t)[spec.source]))
+    parts = [render.kpi_entries(spec, reports.kpis_by_key(spec, _sources(t)[spec.source]))
              for spec in reports.BUILT_IN.values()]
     return parts[0].unionByName(parts[1]).select("report_type", "region", "position", "label", "value")
 
@@ -243,3 +245,195 @@ def normalize_filters(spark: SparkSession, namespace: str) -> DataFrame:
 
 def next_recipient_id(spark: SparkSession, namespace: str) -> DataFrame:
     return recipients.next_recipient_id(_t(spark, namespace).recipient_config)
+
+
+def add_recipients(spark: SparkSession, namespace: str) -> DataFrame:
+    """Rows added by the create requests; the next table version holds the old rows plus these."""
+    t = _t(spark, namespace)
+    added, _rejected = recipients.add_recipients(t.recipient_config, t.recipient_requests)
+    return added
+
+
+def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    root = fresh_dir(spark, name)
+    tbl.write_snapshot(spark, df, f"{root}/recipient_config")
+    return tbl.read_snapshot(spark, f"{root}/recipient_config", "recipient_config")
+
+
+def patch_recipients(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return _snapshot(spark, "patch", recipients.patch_recipients(t.recipient_config, t.recipient_requests))
+
+
+def delete_recipients(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return _snapshot(spark, "delete", recipients.delete_recipients(t.recipient_config, t.recipient_requests))
+
+
+def toggle_recipients(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    toggled, _not_found = recipients.toggle_recipients(t.recipient_config, t.recipient_requests)
+    return _snapshot(spark, "toggle", toggled)
+
+
+def set_all_active(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return _snapshot(spark, "bulk", recipients.set_all_active(t.recipient_config, t.recipient_requests))
+
+
+def apply_recipient_requests(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    merged = recipients.apply_requests(t.recipient_config, t.recipient_requests)
+    return _snapshot(spark, "requests", merged.table)
+
+
+def dedupe_audit_log(spark: SparkSession, namespace: str) -> DataFrame:
+    root = fresh_dir(spark, "dedupe")
+    log = _t(spark, namespace).delivery_audit_log
+    tbl.write_snapshot(spark, audit.dedupe_audit_log(log), f"{root}/delivery_audit_log")
+    return tbl.read_snapshot(spark, f"{root}/delivery_audit_log", "delivery_audit_log")
+
+
+def load_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    raw = {n: tbl.read_table(spark, namespace, n) for n in ("recipient_config", "portfolio_data", "collection_report")}
+    return tbl.load_rows(spark, raw, fresh_dir(spark, "load"))
+
+
+# --- rendering ---------------------------------------------------------------------------------
+
+def _cfg(run_ts: str = RUN_TS, dry_run: bool = True, allow_list: tuple[str, ...] = ()) -> distribution.RunConfig:
+    from datetime import datetime
+    return distribution.RunConfig(datetime.fromisoformat(run_ts), dry_run, allow_list)
+
+
+def _known_by_type(t: tbl.Tables):
+    act = burst.active(t.recipient_config).select(*distribution.STAGED)
+    for spec in reports.BUILT_IN.values():
+        yield spec, act.where(F.col("report_type") == spec.name), _sources(t)[spec.source]
+
+
+def render_html(spark: SparkSession, namespace: str) -> DataFrame:
+    t, cfg = _t(spark, namespace), _cfg()
+    parts = [render.html_documents(spec, mine, render.slice_sections(spec, src), cfg.stamps)
+             .select("recipient_id", "report_type", "html", F.length("html").alias("html_length"))
+             for spec, mine, src in _known_by_type(t)]
+    return parts[0].unionByName(parts[1])
+
+
+def render_csv(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    parts = []
+    for spec, mine, src in _known_by_type(t):
+        subs = mine.where(F.col("format") == "CSV")
+        docs = render.csv_documents(spec, src, subs)
+        j = subs.join(docs, subs["filter_value"] == docs["_rb_key"], "left")
+        parts.append(j.select("recipient_id", "report_type",
+                              F.coalesce("csv", F.lit(render.csv_header(spec))).alias("csv"),
+                              F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows")))
+    return parts[0].unionByName(parts[1])
+
+
+def render_excel(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    parts = []
+    for spec, mine, src in _known_by_type(t):
+        subs = mine.where(F.col("format") == "Excel")
+        docs = render.xlsx_documents(spec, src, subs)
+        j = subs.join(docs, subs["filter_value"] == docs["_rb_key"], "left")
+        parts.append(j.select("recipient_id", F.coalesce("xlsx", F.lit(render.empty_workbook(spec))).alias("xlsx")))
+    books = parts[0].unionByName(parts[1])
+    back = books.withColumn("_b", render.read_back_workbook("xlsx"))
+    return back.select("recipient_id", F.col("_b.sheet_name").alias("sheet_name"), F.col("_b.headers").alias("headers"),
+                       F.col("_b.data_rows").alias("data_rows"), "xlsx")
+
+
+def route_formats(spark: SparkSession, namespace: str) -> DataFrame:
+    act = burst.known_active(_t(spark, namespace).recipient_config)
+    return act.select("recipient_id", "format", render.attachment_kind(F.col("format")).alias("attachment"))
+
+
+def export_report_files(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return exports.export_report_files(t.recipient_config, _sources(t), fresh_dir(spark, "export"))
+
+
+def report_preview(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return exports.report_preview(t.recipient_config, _sources(t), _cfg())
+
+
+# --- delivery and runs ---------------------------------------------------------------------------
+
+LIVE_LIST = ("reports-desk@example.com",)
+
+
+def delivery_gate(spark: SparkSession, namespace: str) -> DataFrame:
+    act = burst.known_active(_t(spark, namespace).recipient_config)
+    return delivery.delivery_gate(act, dry_run=False, allow_list=LIVE_LIST)
+
+
+def _staged(t: tbl.Tables, cfg) -> DataFrame:
+    return distribution.outbox_rows(
+        distribution.stage_documents(burst.active(t.recipient_config), _sources(t), cfg), cfg)
+
+
+def build_messages(spark: SparkSession, namespace: str) -> DataFrame:
+    t, cfg = _t(spark, namespace), _cfg(dry_run=False, allow_list=LIVE_LIST)
+    staged = _staged(t, cfg)
+    live = staged.where(F.col("gate") == "SEND")
+    return delivery.build_messages(live, cfg.sender_address).join(
+        staged.select("_row", "recipient_id"), "_row").select("recipient_id", "delivery_id", "message")
+
+
+def payload_size(spark: SparkSession, namespace: str) -> DataFrame:
+    staged = _staged(_t(spark, namespace), _cfg())
+    return staged.where(F.col("error_message").isNull()).select(
+        "recipient_id", "format", F.length("html").alias("html_chars"), F.length("csv").alias("csv_chars"),
+        F.octet_length("xlsx").alias("xlsx_bytes"), F.col("payload_bytes").alias("payload_size"))
+
+
+def _run(spark: SparkSession, namespace: str, name: str, cfg, **kw) -> distribution.RunResult:
+    root = fresh_dir(spark, name)
+    return distribution.run_distribution(spark, _t(spark, namespace), cfg, f"{root}/work",
+                                         f"{root}/delivery_audit_log", **kw)
+
+
+def run_distribution(spark: SparkSession, namespace: str) -> DataFrame:
+    return _run(spark, namespace, "run", _cfg()).audit
+
+
+def audit_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    return _run(spark, namespace, "live", _cfg(dry_run=False, allow_list=LIVE_LIST)).audit
+
+
+def dispatch_outbox(spark: SparkSession, namespace: str) -> DataFrame:
+    """Dispatch results of a live run: one row per staged live message."""
+    res = _run(spark, namespace, "dispatch", _cfg(dry_run=False, allow_list=LIVE_LIST))
+    return res.audit.where(F.col("status").isin("SUCCESS", "FAILED") & (F.col("execution_duration_ms").isNotNull())) \
+        .where(F.col("email").isin(*LIVE_LIST))
+
+
+def resume_distribution(spark: SparkSession, namespace: str, run_ts: str = "2026-12-31 07:00:00") -> DataFrame:
+    t, cfg = _t(spark, namespace), _cfg(run_ts=run_ts)
+    pending = distribution.pending_recipients(t.recipient_config, t.delivery_audit_log, cfg)
+    return _run(spark, namespace, "resume", cfg, recipients=pending).audit
+
+
+def audit_append(spark: SparkSession, namespace: str) -> DataFrame:
+    """The log after appending a dry run's batch: the stored log plus the newly written day."""
+    t = _t(spark, namespace)
+    return t.delivery_audit_log.unionByName(_run(spark, namespace, "append", _cfg()).audit)
+
+
+def custom_report(spark: SparkSession, namespace: str) -> DataFrame:
+    """A dry run with one more report type declared as data; its recipients get reports too."""
+    registry = {**reports.BUILT_IN, reports.AGING.name: reports.AGING}
+    return _run(spark, namespace, "custom", _cfg(), registry=registry).audit
+
+
+# --- monitoring ----------------------------------------------------------------------------------
+
+def hourly_status_stream(spark: SparkSession, namespace: str) -> DataFrame:
+    root = fresh_dir(spark, "hourly")
+    return hourly.run_until_caught_up(spark, hourly.log_stream(spark, namespace), f"{root}/checkpoint",
+                                      f"{root}/counts")

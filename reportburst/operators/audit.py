@@ -125,7 +125,7 @@ def orphan_deliveries(log: DataFrame, config: DataFrame) -> DataFrame:
     return orphans.groupBy("recipient_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max("delivered_at").alias("last_delivered_at"),
-        F.max_by("email", "delivered_at").alias("last_email"))
+        F.max(F.struct("delivered_at", "email"))["email"].alias("last_email"))
 
 
 def undelivered_recipients(config: DataFrame, log: DataFrame) -> DataFrame:
@@ -186,3 +186,115 @@ def overview(config: DataFrame, log: DataFrame) -> DataFrame:
     Each part is a one-row aggregate, so the cross joins are of single rows.
     """
     return recipient_stats(config).crossJoin(audit_stats(log)).crossJoin(last_delivery(log))
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------------------------------
+
+_NEWEST_FIRST_SQL = (
+    "delivered_at DESC NULLS LAST, delivery_id DESC NULLS LAST, recipient_id DESC NULLS LAST, "
+    "recipient_name DESC NULLS LAST, email DESC NULLS LAST, report_type DESC NULLS LAST, "
+    "region_filter DESC NULLS LAST, format DESC NULLS LAST, row_count DESC NULLS LAST, "
+    "file_size_bytes DESC NULLS LAST, status DESC NULLS LAST, error_message DESC NULLS LAST, "
+    "execution_duration_ms DESC NULLS LAST")
+
+AUDIT_STATS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_deliveries,
+       CAST(sum(CASE WHEN status = 'SUCCESS' THEN 1 ELSE 0 END) AS BIGINT) AS success,
+       CAST(sum(CASE WHEN status = 'FAILED' THEN 1 ELSE 0 END) AS BIGINT) AS failed,
+       CAST(sum(CASE WHEN status = 'DRY_RUN' THEN 1 ELSE 0 END) AS BIGINT) AS dry_run
+FROM delivery_audit_log
+"""
+
+LAST_DELIVERY_SQL = "SELECT max(delivered_at) AS last_delivery FROM delivery_audit_log"
+
+AUDIT_COUNT_SQL = """
+SELECT f.status_filter, CAST((SELECT count(*) FROM delivery_audit_log
+                              WHERE f.status_filter = '' OR status = f.status_filter) AS BIGINT) AS total
+FROM (VALUES (''), ('SUCCESS'), ('FAILED'), ('DRY_RUN'), ('SKIPPED'), ('success')) AS f(status_filter)
+"""
+
+AUDIT_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_NEWEST_FIRST_SQL}) AS BIGINT) AS position, delivery_id, recipient_name,
+         email, report_type, region_filter, format, row_count, status, execution_duration_ms, delivered_at
+  FROM delivery_audit_log WHERE status = 'FAILED')
+WHERE position BETWEEN 201 AND 300
+"""
+
+RECENT_DELIVERIES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_NEWEST_FIRST_SQL}) AS INTEGER) AS rank, recipient_name, email,
+         report_type, region_filter, format, row_count, file_size_bytes, status, delivered_at, execution_duration_ms
+  FROM delivery_audit_log)
+WHERE rank <= 20
+"""
+
+DELIVERY_HISTORY_SQL = """
+SELECT recipient_id, report_type, region_filter, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS delivered,
+       min(delivered_at) FILTER (WHERE status = 'SUCCESS') AS first_delivered_at,
+       max(delivered_at) FILTER (WHERE status = 'SUCCESS') AS last_delivered_at,
+       CAST(sum(row_count) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS total_rows
+FROM delivery_audit_log GROUP BY recipient_id, report_type, region_filter
+"""
+
+LATEST_FAILURES_SQL = """
+WITH last AS (SELECT recipient_id, max(delivered_at) AS t FROM delivery_audit_log GROUP BY recipient_id),
+f AS (SELECT l.recipient_id, l.t AS last_delivered_at, max(d.error_message) AS error_message
+      FROM last l JOIN delivery_audit_log d ON d.recipient_id = l.recipient_id AND d.delivered_at = l.t
+      WHERE d.status = 'FAILED' GROUP BY l.recipient_id, l.t),
+a AS (SELECT recipient_id, max(CAST(is_active AS INTEGER)) AS a FROM recipient_config GROUP BY recipient_id)
+SELECT f.recipient_id, f.last_delivered_at, f.error_message, a.a = 1 AS still_active
+FROM f LEFT JOIN a ON f.recipient_id = a.recipient_id
+"""
+
+DAILY_DELIVERY_COUNTS_SQL = """
+SELECT CAST(delivered_at AS DATE) AS day, status, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT recipient_id) AS BIGINT) AS recipients, CAST(sum(row_count) AS BIGINT) AS report_rows,
+       CAST(sum(file_size_bytes) AS BIGINT) AS bytes
+FROM delivery_audit_log GROUP BY 1, 2
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT CAST(delivered_at AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE status IN ('SUCCESS', 'DRY_RUN')) AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS failed, CAST(count(*) AS BIGINT) AS total
+FROM delivery_audit_log GROUP BY 1
+"""
+
+ORPHAN_DELIVERIES_SQL = """
+WITH o AS (SELECT * FROM delivery_audit_log d
+           WHERE NOT EXISTS (SELECT 1 FROM recipient_config r WHERE r.recipient_id = d.recipient_id)),
+g AS (SELECT recipient_id, count(*) AS n, max(delivered_at) AS t FROM o GROUP BY recipient_id)
+SELECT g.recipient_id, CAST(g.n AS BIGINT) AS deliveries, g.t AS last_delivered_at,
+       (SELECT max(email) FROM o WHERE o.recipient_id = g.recipient_id AND o.delivered_at = g.t) AS last_email
+FROM g
+"""
+
+UNDELIVERED_RECIPIENTS_SQL = """
+SELECT recipient_id, recipient_name, email, report_type, filter_value FROM recipient_config r
+WHERE is_active AND NOT EXISTS (SELECT 1 FROM delivery_audit_log d WHERE d.recipient_id = r.recipient_id
+                                 AND d.status IN ('SUCCESS', 'DRY_RUN'))
+"""
+
+DEDUPE_AUDIT_LOG_SQL = "SELECT DISTINCT * FROM delivery_audit_log"
+
+ERROR_TEXT_SQL = "SELECT delivery_id, substring(error_message, 1, 500) AS error_text FROM delivery_audit_log"
+
+ISO_TIMESTAMP_SQL = """
+SELECT delivery_id, strftime(delivered_at, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN microsecond(delivered_at) % 1000000 <> 0
+               THEN '.' || lpad(CAST(microsecond(delivered_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+       AS delivered_at_iso
+FROM delivery_audit_log
+"""
+
+RECIPIENT_STATS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(sum(CASE WHEN is_active THEN 1 ELSE 0 END) AS BIGINT) AS active,
+       CAST(count(DISTINCT report_type) AS BIGINT) AS report_types, CAST(count(DISTINCT region) AS BIGINT) AS regions
+FROM recipient_config
+"""
+
+OVERVIEW_SQL = f"""
+SELECT * FROM ({RECIPIENT_STATS_SQL}) CROSS JOIN ({AUDIT_STATS_SQL}) CROSS JOIN ({LAST_DELIVERY_SQL})
+"""

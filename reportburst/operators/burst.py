@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reportburst.operators.ranking import positions, top_k
-from reportburst.operators.reports import BUILT_IN, ReportSpec, unknown_type_message
+from reportburst.operators.reports import (
+    BUILT_IN, COLLECTION_ORDER_SQL, COLLECTION_ROWS_SQL, PORTFOLIO_ORDER_SQL, PORTFOLIO_ROWS_SQL, ReportSpec,
+    unknown_type_message,
+)
 from reportburst.sources import schemas
 
 CONFIG_COLUMNS = schemas.columns("recipient_config")
@@ -96,7 +99,8 @@ def report_row_counts(config: DataFrame, sources: dict[str, DataFrame],
 
 
 # KPI columns shared by both built-in reports, so recipients of either can sit in one table.
-_COMMON_KPIS = {
+def _common_kpis() -> dict[str, dict[str, Column]]:
+    return {
     "portfolio_summary": {"total_outstanding": F.sum("total_outstanding_eur"),
                           "total_collected": F.sum("collected_eur"),
                           "avg_rate": F.avg("collection_rate"),
@@ -107,13 +111,13 @@ _COMMON_KPIS = {
                           "avg_rate": F.avg("recovery_rate"),
                           "total_cases": F.sum("closed_cases").cast("bigint"),
                           "avg_resolution_days": F.avg("avg_resolution_days")},
-}
+    }
 
 
 def recipient_kpis(config: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Each active recipient of a built-in type with its slice KPIs; empty slices are kept."""
     parts = []
-    for name, aggs in _COMMON_KPIS.items():
+    for name, aggs in _common_kpis().items():
         spec = BUILT_IN[name]
         parts.append(sources[spec.source].groupBy(F.col(spec.key).alias("filter_value"))
                      .agg(F.count(F.lit(1)).alias("row_count"), *[a.alias(k) for k, a in aggs.items()])
@@ -308,3 +312,102 @@ def burst_by_filters(config: DataFrame, sources: dict[str, DataFrame],
 __all__ = ["active", "active_recipients", "recipient_listing", "resolve_report_types", "known_active",
            "distinct_slices", "report_row_counts", "recipient_kpis", "burst", "report_head",
            "parse_filters", "filters_status", "burst_by_filters"]
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------------------------------
+
+_KNOWN_SQL = "report_type IN ('portfolio_summary', 'collection_report')"
+
+_SLICE_COUNTS_SQL = """
+SELECT 'portfolio_summary' AS report_type, region AS filter_value, count(*) AS n FROM portfolio_data GROUP BY region
+UNION ALL
+SELECT 'collection_report', region, count(*) FROM collection_report GROUP BY region
+"""
+
+ACTIVE_RECIPIENTS_SQL = """
+SELECT *, ROW_NUMBER() OVER (ORDER BY region ASC NULLS FIRST, recipient_name ASC NULLS FIRST,
+    recipient_id ASC NULLS FIRST, email ASC NULLS FIRST, company ASC NULLS FIRST, report_type ASC NULLS FIRST,
+    filter_column ASC NULLS FIRST, filter_value ASC NULLS FIRST, filters ASC NULLS FIRST, format ASC NULLS FIRST,
+    is_active ASC NULLS FIRST, updated_at ASC NULLS FIRST) AS run_position
+FROM recipient_config WHERE is_active
+"""
+
+RECIPIENT_LISTING_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY region ASC NULLS FIRST, recipient_id ASC NULLS FIRST,
+    recipient_name ASC NULLS FIRST, email ASC NULLS FIRST, company ASC NULLS FIRST, report_type ASC NULLS FIRST,
+    filter_column ASC NULLS FIRST, filter_value ASC NULLS FIRST, format ASC NULLS FIRST) AS position,
+    recipient_id, recipient_name, email, company, region, report_type, filter_column, filter_value, format
+FROM recipient_config WHERE is_active
+"""
+
+RESOLVE_REPORT_TYPES_SQL = """
+SELECT recipient_id, report_type, report_type IN ('portfolio_summary', 'collection_report') AS known,
+    CASE report_type WHEN 'portfolio_summary' THEN 'portfolio_data' WHEN 'collection_report' THEN 'collection_report' END
+        AS source_table,
+    CASE WHEN report_type NOT IN ('portfolio_summary', 'collection_report') THEN
+        substring('Unknown report type: ''' || report_type || '''. Available: [''portfolio_summary'', ''collection_report'']', 1, 500)
+    END AS error_message
+FROM recipient_config WHERE is_active
+"""
+
+DISTINCT_SLICES_SQL = f"""
+WITH s AS (SELECT report_type, filter_value, count(*) AS recipients FROM recipient_config
+           WHERE is_active AND {_KNOWN_SQL} AND filter_value IS NOT NULL GROUP BY ALL),
+     c AS ({_SLICE_COUNTS_SQL})
+SELECT s.report_type, s.filter_value, CAST(s.recipients AS BIGINT) AS recipients,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM s LEFT JOIN c ON s.report_type = c.report_type AND s.filter_value = c.filter_value
+"""
+
+REPORT_ROW_COUNTS_SQL = f"""
+WITH c AS ({_SLICE_COUNTS_SQL})
+SELECT r.recipient_id, r.report_type, r.filter_value, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM recipient_config r LEFT JOIN c ON r.report_type = c.report_type AND r.filter_value = c.filter_value
+WHERE r.is_active AND r.{_KNOWN_SQL}
+"""
+
+RECIPIENT_KPIS_SQL = f"""
+WITH k AS (
+  SELECT 'portfolio_summary' AS report_type, region AS filter_value, count(*) AS n,
+         sum(total_outstanding_eur) AS total_outstanding, sum(collected_eur) AS total_collected,
+         avg(collection_rate) AS avg_rate, CAST(sum(total_cases) AS BIGINT) AS total_cases,
+         CAST(NULL AS DOUBLE) AS avg_resolution_days
+  FROM portfolio_data GROUP BY region
+  UNION ALL
+  SELECT 'collection_report', region, count(*), NULL, sum(total_collected_eur), avg(recovery_rate),
+         CAST(sum(closed_cases) AS BIGINT), avg(avg_resolution_days)
+  FROM collection_report GROUP BY region)
+SELECT r.recipient_id, r.report_type, r.filter_value, CAST(coalesce(k.n, 0) AS BIGINT) AS row_count,
+       k.total_outstanding, k.total_collected, k.avg_rate, k.total_cases,
+       CASE WHEN r.report_type = 'portfolio_summary' THEN CAST(coalesce(k.n, 0) AS BIGINT) END AS portfolios,
+       k.avg_resolution_days
+FROM recipient_config r LEFT JOIN k ON r.report_type = k.report_type AND r.filter_value = k.filter_value
+WHERE r.is_active AND r.{_KNOWN_SQL}
+"""
+
+BURST_PORTFOLIO_SQL = """
+SELECT r.recipient_id, r.email, r.filter_value, p.*
+FROM recipient_config r JOIN ({rows}) p ON p.region = r.filter_value
+WHERE r.is_active AND r.report_type = 'portfolio_summary'
+""".replace("{rows}", PORTFOLIO_ROWS_SQL)
+
+BURST_COLLECTION_SQL = """
+SELECT r.recipient_id, r.email, r.filter_value, c.*
+FROM recipient_config r JOIN ({rows}) c ON c.region = r.filter_value
+WHERE r.is_active AND r.report_type = 'collection_report'
+""".replace("{rows}", COLLECTION_ROWS_SQL)
+
+REPORT_HEAD_SQL = f"""
+WITH need AS (SELECT DISTINCT report_type, filter_value FROM recipient_config WHERE is_active AND {_KNOWN_SQL}),
+p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY region ORDER BY {PORTFOLIO_ORDER_SQL}) AS pos,
+             count(*) OVER (PARTITION BY region) AS n FROM ({PORTFOLIO_ROWS_SQL})),
+c AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY region ORDER BY {COLLECTION_ORDER_SQL}) AS pos,
+             count(*) OVER (PARTITION BY region) AS n FROM ({COLLECTION_ROWS_SQL})),
+h AS (SELECT 'portfolio_summary' AS report_type, region, pos, month_date, client_name, portfolio_type,
+             total_outstanding_eur AS amount, n FROM p WHERE pos <= 100
+      UNION ALL
+      SELECT 'collection_report', region, pos, month_date, NULL, NULL, total_collected_eur, n FROM c WHERE pos <= 100)
+SELECT h.report_type, h.region, CAST(h.pos AS INTEGER) AS position, h.pos % 2 = 0 AS shaded, h.month_date,
+       h.client_name, h.portfolio_type, h.amount, CAST(h.n AS BIGINT) AS total_rows
+FROM h JOIN need ON h.report_type = need.report_type AND h.region = need.filter_value
+"""

@@ -45,6 +45,8 @@ def export_report_files(config: DataFrame, sources: dict[str, DataFrame], out_di
         written = spark.read.option("lineSep", "\r\n").text(out_dir)
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+    # An empty-string region is stored as the default (NULL) partition; NULL slices are never written.
+    written = written.withColumn("region", F.coalesce(F.col("region"), F.lit("")))
     return written.groupBy("report_type", "region").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("data_rows"))
 
 

@@ -437,3 +437,83 @@ def hourly_status_stream(spark: SparkSession, namespace: str) -> DataFrame:
     root = fresh_dir(spark, "hourly")
     return hourly.run_until_caught_up(spark, hourly.log_stream(spark, namespace), f"{root}/checkpoint",
                                       f"{root}/counts")
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------------------------------
+
+def _cell_sql(expr: str, kind: str) -> str:
+    if kind == "pct":
+        text = f"format('{{:.1f}}', CASE WHEN {expr} < 1 THEN {expr} * 100 ELSE {expr} END) || '%'"
+    elif kind == "money":
+        text = f"format('{{:,.2f}}', {expr})"
+    elif kind == "int":
+        text = f"format('{{:,}}', {expr})"
+    elif kind == "date":
+        text = f"strftime({expr}, '%Y-%m-%d')"
+    else:
+        text = expr
+    return f"coalesce({text}, '-')"
+
+
+_CELL_KINDS = {"region": "text", "client_name": "text", "portfolio_type": "text", "total_cases": "int",
+               "total_outstanding_eur": "money", "collected_eur": "money", "collection_rate": "pct",
+               "avg_days_to_collect": "int", "month_date": "date", "recovery_pct": "pct"}
+
+FORMAT_CELLS_SQL = ("SELECT " + ", ".join(f"{_cell_sql(c, k)} AS {c}" for c, k in _CELL_KINDS.items())
+                    + f" FROM ({reports.PORTFOLIO_ROWS_SQL})")
+
+
+def _kpi_sql(expr: str, key: str, integral: bool) -> str:
+    if integral:
+        return f"coalesce(format('{{:,}}', {expr}), '-')"
+    if "rate" in key:
+        return f"coalesce(format('{{:.1f}}', CASE WHEN {expr} < 1 THEN {expr} * 100 ELSE {expr} END) || '%', '-')"
+    return f"coalesce('€' || format('{{:,.0f}}', {expr}), '-')"
+
+
+_PORTFOLIO_KPI_SQL = [("total_outstanding", "sum(total_outstanding_eur)", False),
+                      ("total_collected", "sum(collected_eur)", False),
+                      ("avg_collection_rate", "avg(collection_rate)", False),
+                      ("total_cases", "sum(total_cases)", True), ("portfolios", "count(*)", True)]
+_COLLECTION_KPI_SQL = [("total_collected", "sum(total_collected_eur)", False),
+                       ("avg_recovery_rate", "avg(recovery_rate)", False),
+                       ("cases_closed", "sum(closed_cases)", True),
+                       ("avg_resolution_days", "avg(avg_resolution_days)", False)]
+
+FORMAT_KPIS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{rt}' AS report_type, region, {i + 1} AS position, '{formatting.title_text(k)}' AS label, "
+    f"{_kpi_sql(e, k, integral)} AS value FROM {table} GROUP BY region"
+    for rt, table, kpis in (("portfolio_summary", "portfolio_data", _PORTFOLIO_KPI_SQL),
+                            ("collection_report", "collection_report", _COLLECTION_KPI_SQL))
+    for i, (k, e, integral) in enumerate(kpis))
+
+DELIVERY_ID_SQL = ("SELECT recipient_id, 'DEL-20270104070000-' || CAST(recipient_id AS VARCHAR) AS delivery_id "
+                   "FROM recipient_config WHERE is_active")
+
+ATTACHMENT_NAME_SQL = r"""
+SELECT recipient_id, format,
+       regexp_replace(report_type || '_' || coalesce(filter_value, 'None') || '_20270104'
+                      || CASE format WHEN 'CSV' THEN '.csv' ELSE '.xlsx' END, '[/\\\x00-\x1F\x7F]', '', 'g') AS file_name
+FROM recipient_config WHERE is_active AND format IN ('CSV', 'Excel')
+"""
+
+ROUTE_FORMATS_SQL = """
+SELECT recipient_id, format, CASE format WHEN 'CSV' THEN 'CSV' WHEN 'Excel' THEN 'Excel' END AS attachment
+FROM recipient_config WHERE is_active AND report_type IN ('portfolio_summary', 'collection_report')
+"""
+
+DELIVERY_GATE_SQL = """
+SELECT recipient_id, email, CASE WHEN email = 'reports-desk@example.com' THEN 'SEND' ELSE 'DRY_RUN' END AS gate,
+       CASE WHEN email = 'reports-desk@example.com' THEN NULL ELSE 'recipient ' || email || ' not in live list' END
+       AS reason
+FROM recipient_config WHERE is_active AND report_type IN ('portfolio_summary', 'collection_report')
+"""
+
+EXPORT_REPORT_FILES_SQL = """
+WITH s AS (SELECT DISTINCT report_type, filter_value FROM recipient_config
+           WHERE is_active AND filter_value IS NOT NULL AND report_type IN ('portfolio_summary', 'collection_report')),
+c AS (SELECT 'portfolio_summary' AS report_type, region, count(*) AS n FROM portfolio_data GROUP BY region
+      UNION ALL SELECT 'collection_report', region, count(*) FROM collection_report GROUP BY region)
+SELECT s.report_type, s.filter_value AS region, CAST(coalesce(c.n, 0) AS BIGINT) AS data_rows
+FROM s LEFT JOIN c ON c.report_type = s.report_type AND c.region = s.filter_value
+"""

@@ -174,3 +174,23 @@ def read_snapshot(spark: SparkSession, table_root: str, name: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no complete version under {table_root}")
     return conform(spark.read.parquet(f"{table_root.rstrip('/')}/v={versions[-1]:06d}"), name)
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------------------------------
+
+TABLE_SCAN_SQL = "SELECT * FROM delivery_audit_log"
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'recipient_config' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM recipient_config
+UNION ALL SELECT 'portfolio_data', count(*) FROM portfolio_data
+UNION ALL SELECT 'collection_report', count(*) FROM collection_report
+"""
+
+
+def _null_count_sql(name: str) -> str:
+    any_null = " OR ".join(f"{c} IS NULL" for c in schemas.REQUIRED[name])
+    return (f"SELECT '{name}' AS table_name, CAST(count(*) FILTER (WHERE NOT ({any_null})) AS BIGINT) AS loaded_rows, "
+            f"CAST(count(*) FILTER (WHERE {any_null}) AS BIGINT) AS quarantined_rows FROM {name}")
+
+
+LOAD_ROWS_SQL = "\nUNION ALL\n".join(_null_count_sql(n) for n in ("recipient_config", "portfolio_data", "collection_report"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions import formatting, stamps
-from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports
+from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports, xlsx
 from reportburst.plans import distribution
 from reportburst.session import fresh_dir
 from reportburst.sources import tables as tbl
@@ -334,17 +334,25 @@ def render_csv(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def render_excel(spark: SparkSession, namespace: str) -> DataFrame:
+    """Each Excel subscriber's workbook, with sheet name, headers and row count read back from it.
+
+    Workbooks are built and read back once per slice, then joined to their subscribers.
+    """
     t = _t(spark, namespace)
     parts = []
     for spec, mine, src in _known_by_type(t):
         subs = mine.where(F.col("format") == "Excel")
         docs = render.xlsx_documents(spec, src, subs)
+        docs = docs.withColumn("_b", render.read_back_workbook("xlsx"))
+        empty = render.empty_workbook(spec)
+        name, headers, _ = xlsx.read_back(empty)
         j = subs.join(docs, subs["filter_value"] == docs["_rb_key"], "left")
-        parts.append(j.select("recipient_id", F.coalesce("xlsx", F.lit(render.empty_workbook(spec))).alias("xlsx")))
-    books = parts[0].unionByName(parts[1])
-    back = books.withColumn("_b", render.read_back_workbook("xlsx"))
-    return back.select("recipient_id", F.col("_b.sheet_name").alias("sheet_name"), F.col("_b.headers").alias("headers"),
-                       F.col("_b.data_rows").alias("data_rows"), "xlsx")
+        parts.append(j.select(
+            "recipient_id", F.coalesce(F.col("_b.sheet_name"), F.lit(name)).alias("sheet_name"),
+            F.coalesce(F.col("_b.headers"), F.array(*[F.lit(h) for h in headers])).alias("headers"),
+            F.coalesce(F.col("_b.data_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
+            F.coalesce("xlsx", F.lit(empty)).alias("xlsx")))
+    return parts[0].unionByName(parts[1])
 
 
 def route_formats(spark: SparkSession, namespace: str) -> DataFrame:

@@ -94,8 +94,10 @@ def empty_kpi_cards(spec: ReportSpec) -> str:
 
 def _row_html(spec: ReportSpec, rows: DataFrame) -> Column:
     types = {f.name: f.dataType for f in rows.schema.fields}
-    cells = [F.concat(F.lit("<td>"), html_escape(format_cell(F.col(c), types[c], c)), F.lit("</td>"))
-             for c in spec.output_columns]
+    def cell(c: str) -> Column:
+        text = format_cell(F.col(c), types[c], c)
+        return html_escape(text) if isinstance(types[c], T.StringType) else text
+    cells = [F.concat(F.lit("<td>"), cell(c), F.lit("</td>")) for c in spec.output_columns]
     shade = F.when(F.col("position") % 2 == 0, F.lit('<tr class="s">')).otherwise(F.lit("<tr>"))
     return F.concat(shade, *cells, F.lit("</tr>"))
 
@@ -126,37 +128,59 @@ STYLE = (
     ".foot{{background:{dark};padding:24px 32px;margin-top:16px;color:{accent};font-size:12px}}")
 
 
-def html_documents(spec: ReportSpec, recipients: DataFrame, sections: DataFrame, stamps: RunStamps,
-                   theme: Theme = Theme(), k: int = HEAD_ROWS) -> DataFrame:
-    """Join slice sections to recipients and wrap them into one HTML document per recipient.
+def body_html(spec: ReportSpec, k: int = HEAD_ROWS) -> Column:
+    """Slice part of the HTML document (KPI cards and the first ``k`` rows), over slice sections."""
+    header_cells = "".join(f"<th>{title_text(c)}</th>" for c in spec.output_columns)
+    return F.concat(F.lit('<div class="kpis">'), F.coalesce(F.col("kpi_html"), F.lit(empty_kpi_cards(spec))),
+                    F.lit(f"</div><table><thead><tr>{header_cells}</tr></thead><tbody>"),
+                    F.coalesce(F.col("rows_html"), F.lit("")), F.lit("</tbody></table>"))
 
-    ``recipients`` keeps all its columns and gains ``html`` and ``row_count``.
+
+def empty_body(spec: ReportSpec) -> str:
+    """Slice part of the HTML document for a slice with no rows."""
+    header_cells = "".join(f"<th>{title_text(c)}</th>" for c in spec.output_columns)
+    return (f'<div class="kpis">{empty_kpi_cards(spec)}</div><table><thead><tr>{header_cells}</tr></thead>'
+            "<tbody></tbody></table>")
+
+
+def envelope(rows: Column, stamps: RunStamps, theme: Theme = Theme(), k: int = HEAD_ROWS) -> tuple[Column, Column]:
+    """Recipient parts of the HTML document: ``(head, tail)`` around the slice body.
+
+    Needs the recipient columns and ``rows``, the slice's full row count, for the truncation note.
     """
     esc = lambda c: html_escape(F.coalesce(F.col(c).cast("string"), F.lit("-")))
     style = STYLE.format(**theme.__dict__)
-    header_cells = "".join(f"<th>{title_text(c)}</th>" for c in spec.output_columns)
-    j = recipients.join(sections, recipients["filter_value"] == sections["_rb_key"], "left")
-    n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
+    n = F.coalesce(rows, F.lit(0))
     attached = F.col("format").isin("CSV", "Excel")
     note = F.when(n > k, F.concat(
         F.lit(f'<p class="note">Showing {k} of '), F.format_number(n, 0), F.lit(" rows."),
         F.when(attached, F.concat(F.lit(" Full dataset attached as "), F.col("format"), F.lit("."))).otherwise(F.lit("")),
         F.lit("</p>"))).otherwise(F.lit(""))
-    html = F.concat(
+    head = F.concat(
         F.lit(f'<!DOCTYPE html><html><head><meta charset="utf-8"><style>{style}</style></head><body>'
               f'<div class="top"><span class="brand">{theme.brand}</span>'
               f'<span class="date">{stamps.long_date}</span></div><div class="bar"><h1>'),
         html_escape(title_label(F.col("report_type"))),
         F.lit("</h1><p>Prepared for <strong>"), esc("recipient_name"), F.lit("</strong> ("), esc("company"),
-        F.lit(") &bull; Region: <strong>"), esc("filter_value"),
-        F.lit('</strong></p></div><div class="main"><div class="kpis">'),
-        F.coalesce(F.col("kpi_html"), F.lit(empty_kpi_cards(spec))),
-        F.lit(f"</div><table><thead><tr>{header_cells}</tr></thead><tbody>"),
-        F.coalesce(F.col("rows_html"), F.lit("")), F.lit("</tbody></table>"), note,
-        F.lit(f'</div><div class="foot"><p><strong>{theme.brand}</strong></p><p>Report ID: '), esc("recipient_id"),
+        F.lit(") &bull; Region: <strong>"), esc("filter_value"), F.lit('</strong></p></div><div class="main">'))
+    tail = F.concat(
+        note, F.lit(f'</div><div class="foot"><p><strong>{theme.brand}</strong></p><p>Report ID: '), esc("recipient_id"),
         F.lit(" &bull; Filter: "), esc("filter_column"), F.lit("="), esc("filter_value"),
         F.lit("</p><p>To change your filters, delivery format, or unsubscribe, contact your report administrator."
               "</p></div></body></html>"))
+    return head, tail
+
+
+def html_documents(spec: ReportSpec, recipients: DataFrame, sections: DataFrame, stamps: RunStamps,
+                   theme: Theme = Theme(), k: int = HEAD_ROWS) -> DataFrame:
+    """Join slice sections to recipients and wrap them into one HTML document per recipient.
+
+    ``recipients`` keeps all its columns and gains ``html`` and ``row_count``.
+    """
+    j = recipients.join(sections, recipients["filter_value"] == sections["_rb_key"], "left")
+    n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
+    head, tail = envelope(n, stamps, theme, k)
+    html = F.concat(head, F.when(F.col("_rb_key").isNull(), F.lit(empty_body(spec))).otherwise(body_html(spec, k)), tail)
     keep = [recipients[c] for c in recipients.columns]
     return j.select(*keep, html.alias("html"), n.alias("row_count"))
 
@@ -282,6 +306,62 @@ def empty_workbook(spec: ReportSpec) -> bytes:
     return xlsx.workbook(title_text(spec.name), labels, "", [min(len(h) + 4, 30) for h in labels])
 
 
+def attachment_documents(spec: ReportSpec, source: DataFrame, csv_wanted: DataFrame,
+                         xlsx_wanted: DataFrame) -> DataFrame:
+    """CSV and XLSX documents from one ranking of the slices either format needs.
+
+    Returns ``(_rb_key, csv, xlsx)``: ``csv`` for keys in ``csv_wanted.filter_value`` and ``xlsx``
+    for keys in ``xlsx_wanted.filter_value``, NULL otherwise; a needed but empty slice gets the
+    header-only document. Each row's CSV line and sheet row are built in the same pass and
+    concatenated by the same chunked aggregation; a line is kept only for the formats its slice needs.
+    """
+    def keys(df: DataFrame, flag: str) -> DataFrame:
+        return df.select(F.col("filter_value").alias("_rb_key")).where(F.col("_rb_key").isNotNull()) \
+            .distinct().withColumn(flag, F.lit(True))
+
+    needs = keys(csv_wanted, "_need_csv").join(keys(xlsx_wanted, "_need_xlsx"), "_rb_key", "full")
+    ranked = slice_rows(spec, source, needs.select(F.col("_rb_key").alias("filter_value")))
+    types = {f.name: f.dataType for f in ranked.schema.fields}
+    cols = spec.output_columns
+    row_no = F.col("position") + 1
+    row_xml = F.concat(F.lit('<row r="'), row_no.cast("string"), F.lit('">'),
+                       *[_xlsx_cell(F.col(c), types[c], xlsx.column_letter(i), row_no) for i, c in enumerate(cols)],
+                       F.lit("</row>"))
+    flagged = ranked.join(needs.withColumnRenamed("_rb_key", spec.key), spec.key, "inner")
+    want_csv, want_xlsx = F.coalesce("_need_csv", F.lit(False)), F.coalesce("_need_xlsx", F.lit(False))
+    lines = flagged.select(
+        F.col(spec.key).alias("_rb_key"), "position",
+        F.when(want_csv, csv_lines(spec, ranked)).alias("csv_line"),
+        F.when(want_xlsx, row_xml).alias("xml_line"),
+        *[F.when(want_xlsx, F.length(_width_text(F.col(c), types[c]))).alias(f"_w{i}") for i, c in enumerate(cols)])
+    chunk = F.floor((F.col("position") - 1) / CHUNK_ROWS).alias("_rb_chunk")
+
+    def ordered(text: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(
+            F.when(F.col(text).isNotNull(), F.struct(F.col("position").alias("p"), F.col(text).alias("t"))))),
+            lambda x: x["t"]), "")
+
+    parts = lines.groupBy("_rb_key", chunk).agg(
+        ordered("csv_line").alias("_c"), ordered("xml_line").alias("_x"),
+        *[F.max(f"_w{i}").alias(f"_w{i}") for i in range(len(cols))])
+
+    def joined(text: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rb_chunk", text))),
+                                        lambda x: x[text]), "")
+
+    docs = parts.groupBy("_rb_key").agg(joined("_c").alias("_c"), joined("_x").alias("_x"),
+                                        *[F.max(f"_w{i}").alias(f"_w{i}") for i in range(len(cols))])
+    labels = [title_text(c) for c in cols]
+    width_arr = F.array(*[F.least(F.greatest(F.coalesce(F.col(f"_w{i}"), F.lit(0)), F.lit(len(h))) + 4, F.lit(30))
+                          for i, h in enumerate(labels)])
+    sheet = xlsx.safe_sheet_name(title_text(spec.name))
+    j = needs.join(docs, "_rb_key", "left")
+    book = _pack_workbook(F.lit(sheet), F.array(*[F.lit(h) for h in labels]), F.coalesce("_x", F.lit("")), width_arr)
+    return j.select("_rb_key",
+                    F.when(F.col("_need_csv"), F.concat(F.lit(csv_header(spec)), F.coalesce("_c", F.lit("")))).alias("csv"),
+                    F.when(F.col("_need_xlsx"), book).alias("xlsx"))
+
+
 # --- routing ---------------------------------------------------------------------------------------
 
 def attachment_kind(fmt: Column) -> Column:

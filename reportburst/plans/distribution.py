@@ -1,9 +1,11 @@
 """The scheduled distribution run and its resumption.
 
-Flow: active recipients -> report type resolution -> per report type: slice KPIs, HTML sections,
-CSV and XLSX documents for the slices that need them -> join to recipients -> gate -> outbox
-(written before anything is sent) -> messages and dispatch for live rows (written once) -> one
-audit row per active recipient, appended to the log in one write.
+Flow: active recipients -> report type resolution -> per report type: slice KPIs, HTML bodies,
+CSV and XLSX documents for the slices that need them -> outbox of slice documents (one copy per
+slice) and per-recipient envelopes (gate, ids, subject, HTML head and tail), written before
+anything is sent -> full messages assembled and dispatched for live rows only (results written
+once) -> one audit row per active recipient, sized from document lengths, appended to the log in
+one write.
 
 The number of Spark jobs depends on the number of report types, not on recipients.
 """
@@ -14,10 +16,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportburst.functions.stamps import RunStamps, attachment_name, delivery_id, payload_size, subject_line
+from reportburst.functions.stamps import RunStamps, attachment_name, delivery_id, subject_line
 from reportburst.operators import render
 from reportburst.operators.burst import active
 from reportburst.operators.delivery import AcceptAll, Sender, build_messages, dispatch, gate
@@ -52,52 +54,99 @@ STAGED = ["recipient_id", "recipient_name", "email", "company", "report_type", "
           "filter_value", "format"]
 
 
-def stage_documents(recipients: DataFrame, sources: dict[str, DataFrame], cfg: RunConfig,
+def _by_type(registry: dict[str, ReportSpec], value) -> Column:
+    """A literal CASE on report_type: ``value(spec)`` for each declared type, NULL otherwise."""
+    out = None
+    for name, spec in registry.items():
+        lit = F.lit(value(spec))
+        out = F.when(F.col("report_type") == name, lit) if out is None else out.when(F.col("report_type") == name, lit)
+    return out
+
+
+def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
                     registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
-    """Every recipient row with its rendered documents: ``html``, ``csv``, ``xlsx``, ``row_count``.
+    """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv, xlsx)``.
 
-    Recipients of unknown report types get no documents and an error message.
+    CSV and XLSX are built only for slices with a subscriber in that format. Documents are stored
+    once per slice, however many recipients share it.
     """
     base = recipients.select(*STAGED)
     parts = []
     for spec in registry.values():
         src = sources[spec.source]
         mine = base.where(F.col("report_type") == spec.name)
-        docs = render.html_documents(spec, mine, render.slice_sections(spec, src), cfg.stamps, cfg.theme)
-        csv = render.csv_documents(spec, src, mine.where(F.col("format") == "CSV")) \
-            .select(F.col("_rb_key").alias("_ck"), "csv")
-        xl = render.xlsx_documents(spec, src, mine.where(F.col("format") == "Excel")) \
-            .select(F.col("_rb_key").alias("_xk"), "xlsx")
-        docs = docs.join(csv, (docs["filter_value"] == csv["_ck"]) & (docs["format"] == "CSV"), "left") \
-            .join(xl, (docs["filter_value"] == xl["_xk"]) & (docs["format"] == "Excel"), "left")
-        csv_doc = F.when(F.col("format") == "CSV", F.coalesce("csv", F.lit(render.csv_header(spec))))
-        xlsx_doc = F.when(F.col("format") == "Excel", F.coalesce("xlsx", F.lit(render.empty_workbook(spec))))
-        parts.append(docs.select(*STAGED, "html", csv_doc.alias("csv"), xlsx_doc.alias("xlsx"), "row_count",
-                                 F.lit(None).cast("string").alias("error_message")))
-    unknown = base.where(~F.col("report_type").isin(list(registry))).select(
-        *STAGED, F.lit(None).cast("string").alias("html"), F.lit(None).cast("string").alias("csv"),
-        F.lit(None).cast("binary").alias("xlsx"), F.lit(0).cast("bigint").alias("row_count"),
-        unknown_type_message(F.col("report_type"), registry).alias("error_message"))
-    return reduce(DataFrame.unionByName, parts + [unknown])
-
-
-def outbox_rows(staged: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Staged documents plus gate, delivery id, subject, attachment name and a stable row key."""
+        keys = mine.select(F.col("filter_value").alias("_rb_key")).where(F.col("_rb_key").isNotNull()).distinct()
+        bodies = keys.join(render.slice_sections(spec, src), "_rb_key", "left").select(
+            "_rb_key", render.body_html(spec).alias("body_html"),
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+        attachments = render.attachment_documents(spec, src, mine.where(F.col("format") == "CSV"),
+                                                  mine.where(F.col("format") == "Excel"))
+        docs = bodies.join(attachments, "_rb_key", "left")
+        parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
+                                 "body_html", "row_count", "csv", "xlsx"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def envelopes(recipients: DataFrame, slice_counts: DataFrame, cfg: RunConfig,
+              registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
+    """Per recipient row: gate, ids, subject, attachment name, the recipient's HTML head and tail,
+    the slice row count, and for unknown report types the error. ``_row`` is a stable row key."""
     st = cfg.stamps
+    counts = slice_counts.select(F.col("report_type").alias("_rt"), F.col("slice_key"), F.col("row_count").alias("_n"))
+    base = recipients.select(*STAGED)
+    j = base.join(counts, (base["report_type"] == counts["_rt"]) & (base["filter_value"] == counts["slice_key"]), "left")
+    known = F.col("report_type").isin(list(registry))
+    n = F.when(known, F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    head, tail = render.envelope(n, st, cfg.theme)
     g, reason = gate(F.col("email"), cfg.dry_run, cfg.allow_list)
-    known = F.col("error_message").isNull()
-    return staged.select(
-        F.monotonically_increasing_id().alias("_row"), *STAGED, "html", "csv", "xlsx", "row_count", "error_message",
+    return j.select(
+        F.monotonically_increasing_id().alias("_row"), *[base[c] for c in STAGED], n.alias("row_count"),
+        F.when(~known, unknown_type_message(F.col("report_type"), registry)).alias("error_message"),
         delivery_id(F.col("recipient_id"), st).alias("delivery_id"),
         subject_line(F.col("report_type"), F.col("filter_value"), st).alias("subject"),
         attachment_name(F.col("report_type"), F.col("filter_value"), F.col("format"), st).alias("attachment_name"),
         F.when(known, g).alias("gate"), F.when(known, reason).alias("reason"),
-        payload_size(F.col("html"), F.col("csv"), F.col("xlsx")).alias("payload_bytes"))
-
-
-def audit_batch(outbox: DataFrame, results: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Exactly one audit row per outbox row."""
-    j = outbox.join(results.select("_row", "sent", "error", "duration_ms"), "_row", "left")
+        F.when(known, head).alias("head_html"), F.when(known, tail).alias("tail_html"))
+
+
+def _slice_join(env: DataFrame, slices: DataFrame) -> DataFrame:
+    sl = slices.withColumnRenamed("report_type", "_srt").withColumnRenamed("row_count", "_srows")
+    return env.join(sl, (env["report_type"] == sl["_srt"]) & (env["filter_value"] == sl["slice_key"]), "left")
+
+
+def documents(env: DataFrame, slices: DataFrame, registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
+    """Full documents for the given envelopes: ``html``, and ``csv`` or ``xlsx`` by format."""
+    j = _slice_join(env, slices)
+    body = F.coalesce(F.col("body_html"), _by_type(registry, render.empty_body))
+    csv = F.when(F.col("format") == "CSV", F.coalesce(F.col("csv"), _by_type(registry, render.csv_header)))
+    xlsx = F.when(F.col("format") == "Excel", F.coalesce(F.col("xlsx"), _by_type(registry, render.empty_workbook)))
+    return j.select(*[env[c] for c in env.columns],
+                    F.when(F.col("head_html").isNotNull(), F.concat("head_html", body, "tail_html")).alias("html"),
+                    F.when(F.col("head_html").isNotNull(), csv).alias("csv"),
+                    F.when(F.col("head_html").isNotNull(), xlsx).alias("xlsx"))
+
+
+def payload_sizes(env: DataFrame, slices: DataFrame, registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
+    """Per envelope: HTML characters, CSV characters and XLSX bytes, from lengths only, so no
+    document is copied per recipient."""
+    lengths = slices.select("report_type", "slice_key", F.length("body_html").alias("_bl"),
+                            F.length("csv").alias("_cl"), F.octet_length("xlsx").alias("_xl"))
+    j = _slice_join(env, lengths)
+    known = F.col("head_html").isNotNull()
+    html = F.length("head_html") + F.coalesce(F.col("_bl"), F.length(_by_type(registry, render.empty_body))) \
+        + F.length("tail_html")
+    csv = F.when(F.col("format") == "CSV", F.coalesce(F.col("_cl"), F.length(_by_type(registry, render.csv_header))))
+    xlsx = F.when(F.col("format") == "Excel",
+                  F.coalesce(F.col("_xl"), F.octet_length(_by_type(registry, render.empty_workbook))))
+    return j.select(*[env[c] for c in env.columns], F.when(known, html).alias("html_chars"),
+                    F.when(known, csv).alias("csv_chars"), F.when(known, xlsx).alias("xlsx_bytes"),
+                    F.when(known, F.coalesce(html, F.lit(0)) + F.coalesce(csv, F.lit(0)) + F.coalesce(xlsx, F.lit(0)))
+                    .cast("int").alias("payload_bytes"))
+
+
+def audit_batch(sized: DataFrame, results: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Exactly one audit row per envelope."""
+    j = sized.join(results.select("_row", "sent", "error", "duration_ms"), "_row", "left")
     failed_type = F.col("error_message").isNotNull()
     live = F.col("gate") == "SEND"
     send_failed = live & ~F.coalesce(F.col("sent"), F.lit(False))
@@ -127,25 +176,29 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
                      recipients: DataFrame | None = None) -> RunResult:
     """Run one distribution for ``recipients`` (default: every active recipient).
 
-    Writes ``<work_dir>/outbox`` before any send and ``<work_dir>/dispatch`` once after sending, and
-    appends the audit rows to the day-partitioned log at ``log_root`` in one write.
+    The outbox (``<work_dir>/outbox/slices`` and ``<work_dir>/outbox/envelopes``) is written before
+    any send; dispatch results are written once to ``<work_dir>/dispatch``; the audit rows are
+    appended to the day-partitioned log at ``log_root`` in one write.
     """
     sources = {spec.source: tbl.read_table(spark, t.namespace, spec.source) for spec in registry.values()}
     who = recipients if recipients is not None else active(t.recipient_config)
-    outbox_path = f"{work_dir}/outbox"
-    outbox_rows(stage_documents(who, sources, cfg, registry), cfg).write.mode("errorifexists").parquet(outbox_path)
-    outbox = spark.read.parquet(outbox_path)
-    live = outbox.where(F.col("gate") == "SEND")
+    outbox = f"{work_dir}/outbox"
+    slice_documents(who, sources, registry).write.mode("errorifexists").parquet(f"{outbox}/slices")
+    slices = spark.read.parquet(f"{outbox}/slices")
+    envelopes(who, slices.select("report_type", "slice_key", "row_count"), cfg, registry) \
+        .write.mode("errorifexists").parquet(f"{outbox}/envelopes")
+    env = spark.read.parquet(f"{outbox}/envelopes")
+    live = documents(env.where(F.col("gate") == "SEND"), slices, registry)
     dispatch_path = f"{work_dir}/dispatch"
     dispatch(build_messages(live, cfg.sender_address), send or AcceptAll()) \
         .write.mode("errorifexists").parquet(dispatch_path)
     results = spark.read.parquet(dispatch_path)
-    batch = audit_batch(outbox, results, cfg)
+    batch = audit_batch(payload_sizes(env, slices, registry), results, cfg)
     tbl.audit_append(batch, log_root)
     written = tbl.read_audit_folder(spark, log_root).where(F.col("delivered_at") == cfg.stamps.ts) \
         if _exists(spark, log_root) else tbl.conform(batch.limit(0), "delivery_audit_log")
     return RunResult(audit=written.select(*columns("delivery_audit_log")), summary=run_summary(written),
-                     outbox_path=outbox_path)
+                     outbox_path=outbox)
 
 
 def pending_recipients(config: DataFrame, log: DataFrame, cfg: RunConfig) -> DataFrame:

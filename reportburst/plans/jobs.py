@@ -380,24 +380,25 @@ def delivery_gate(spark: SparkSession, namespace: str) -> DataFrame:
     return delivery.delivery_gate(act, dry_run=False, allow_list=LIVE_LIST)
 
 
-def _staged(t: tbl.Tables, cfg) -> DataFrame:
-    return distribution.outbox_rows(
-        distribution.stage_documents(burst.active(t.recipient_config), _sources(t), cfg), cfg)
+def _outbox(t: tbl.Tables, cfg) -> tuple[DataFrame, DataFrame]:
+    act = burst.active(t.recipient_config)
+    slices = distribution.slice_documents(act, _sources(t))
+    return distribution.envelopes(act, slices.select("report_type", "slice_key", "row_count"), cfg), slices
 
 
 def build_messages(spark: SparkSession, namespace: str) -> DataFrame:
     t, cfg = _t(spark, namespace), _cfg(dry_run=False, allow_list=LIVE_LIST)
-    staged = _staged(t, cfg)
-    live = staged.where(F.col("gate") == "SEND")
+    env, slices = _outbox(t, cfg)
+    live = distribution.documents(env.where(F.col("gate") == "SEND"), slices)
     return delivery.build_messages(live, cfg.sender_address).join(
-        staged.select("_row", "recipient_id"), "_row").select("recipient_id", "delivery_id", "message")
+        env.select("_row", "recipient_id"), "_row").select("recipient_id", "delivery_id", "message")
 
 
 def payload_size(spark: SparkSession, namespace: str) -> DataFrame:
-    staged = _staged(_t(spark, namespace), _cfg())
-    return staged.where(F.col("error_message").isNull()).select(
-        "recipient_id", "format", F.length("html").alias("html_chars"), F.length("csv").alias("csv_chars"),
-        F.octet_length("xlsx").alias("xlsx_bytes"), F.col("payload_bytes").alias("payload_size"))
+    env, slices = _outbox(_t(spark, namespace), _cfg())
+    sized = distribution.payload_sizes(env, slices)
+    return sized.where(F.col("error_message").isNull()).select(
+        "recipient_id", "format", "html_chars", "csv_chars", "xlsx_bytes", F.col("payload_bytes").alias("payload_size"))
 
 
 def _run(spark: SparkSession, namespace: str, name: str, cfg, **kw) -> distribution.RunResult:

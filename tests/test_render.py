@@ -85,3 +85,17 @@ def test_html_escapes_and_keeps_slices_apart(spark):
     assert "&lt;b&gt;Bob&lt;/b&gt; &amp; co" in docs[1] and "<b>Bob" not in docs[1]
     assert "client&lt;one&gt;" in docs[1] and "client-two" not in docs[1]
     assert "client-two" in docs[2] and "client&lt;one&gt;" not in docs[2]
+
+
+def test_shared_attachments_equal_single_format_documents(spark):
+    root = data_dir("odd")
+    cfg = spark.read.parquet(f"{root}/recipient_config.parquet").where("is_active")
+    for spec in reports.BUILT_IN.values():
+        src = spark.read.parquet(f"{root}/{spec.source}.parquet")
+        mine = cfg.where(F.col("report_type") == spec.name)
+        csv_w, xl_w = mine.where("format = 'CSV'"), mine.where("format = 'Excel'")
+        both = {r._rb_key: (r.csv, r.xlsx) for r in render.attachment_documents(spec, src, csv_w, xl_w).collect()}
+        for r in render.csv_documents(spec, src, csv_w).collect():
+            assert both[r._rb_key][0] == r.csv
+        for r in render.xlsx_documents(spec, src, xl_w).collect():
+            assert bytes(both[r._rb_key][1]) == bytes(r.xlsx)

@@ -228,7 +228,9 @@ def burst_by_filters(config: DataFrame, sources: dict[str, DataFrame],
          .otherwise(F.col("filter_column")).alias("column"),
         F.lit("=").alias("operator"), F.col("filter_value").alias("value")))
     conds = F.when(status == "empty", fallback).when(status == "ok", F.from_json("filters", FILTER_SCHEMA))
-    rcpt = rcpt.withColumn("_status", status).withColumn("_conds", conds)
+    # The generated row key is used by several branches below; a reliable checkpoint (written to the
+    # shared checkpoint folder) fixes it once, so every branch sees the same keys.
+    rcpt = rcpt.withColumn("_status", status).withColumn("_conds", conds).checkpoint()
 
     # Column types per report type, as a literal map, for the column and value checks.
     type_rows = []

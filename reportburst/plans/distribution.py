@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reportburst.functions.stamps import RunStamps, attachment_name, delivery_id, subject_line
 from reportburst.operators import render
 from reportburst.operators.burst import active
-from reportburst.operators.delivery import AcceptAll, Sender, build_messages, dispatch, gate
+from reportburst.operators.delivery import DISPATCH_SCHEMA, AcceptAll, Sender, build_messages, dispatch, gate
 from reportburst.operators.reports import BUILT_IN, ReportSpec, unknown_type_message
 from reportburst.sources import tables as tbl
 from reportburst.sources.schemas import columns
@@ -65,7 +65,8 @@ def _by_type(registry: dict[str, ReportSpec], value) -> Column:
 
 def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
                     registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
-    """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv, xlsx)``.
+    """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv, xlsx)``
+    plus the documents' lengths, so sizing a run reads only small columns.
 
     CSV and XLSX are built only for slices with a subscriber in that format. Documents are stored
     once per slice, however many recipients share it.
@@ -83,7 +84,9 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
                                                   mine.where(F.col("format") == "Excel"))
         docs = bodies.join(attachments, "_rb_key", "left")
         parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
-                                 "body_html", "row_count", "csv", "xlsx"))
+                                 "body_html", "row_count", "csv", "xlsx",
+                                 F.length("body_html").alias("body_chars"), F.length("csv").alias("csv_chars"),
+                                 F.octet_length("xlsx").alias("xlsx_bytes")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -129,8 +132,8 @@ def documents(env: DataFrame, slices: DataFrame, registry: dict[str, ReportSpec]
 def payload_sizes(env: DataFrame, slices: DataFrame, registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
     """Per envelope: HTML characters, CSV characters and XLSX bytes, from lengths only, so no
     document is copied per recipient."""
-    lengths = slices.select("report_type", "slice_key", F.length("body_html").alias("_bl"),
-                            F.length("csv").alias("_cl"), F.octet_length("xlsx").alias("_xl"))
+    lengths = slices.select("report_type", "slice_key", F.col("body_chars").alias("_bl"),
+                            F.col("csv_chars").alias("_cl"), F.col("xlsx_bytes").alias("_xl"))
     j = _slice_join(env, lengths)
     known = F.col("head_html").isNotNull()
     html = F.length("head_html") + F.coalesce(F.col("_bl"), F.length(_by_type(registry, render.empty_body))) \
@@ -188,11 +191,15 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
     envelopes(who, slices.select("report_type", "slice_key", "row_count"), cfg, registry) \
         .write.mode("errorifexists").parquet(f"{outbox}/envelopes")
     env = spark.read.parquet(f"{outbox}/envelopes")
-    live = documents(env.where(F.col("gate") == "SEND"), slices, registry)
-    dispatch_path = f"{work_dir}/dispatch"
-    dispatch(build_messages(live, cfg.sender_address), send or AcceptAll()) \
-        .write.mode("errorifexists").parquet(dispatch_path)
-    results = spark.read.parquet(dispatch_path)
+    if cfg.dry_run or not cfg.allow_list:
+        # nothing can be live: no message is built and the sender is never called
+        results = spark.createDataFrame([], DISPATCH_SCHEMA)
+    else:
+        live = documents(env.where(F.col("gate") == "SEND"), slices, registry)
+        dispatch_path = f"{work_dir}/dispatch"
+        dispatch(build_messages(live, cfg.sender_address), send or AcceptAll()) \
+            .write.mode("errorifexists").parquet(dispatch_path)
+        results = spark.read.parquet(dispatch_path)
     batch = audit_batch(payload_sizes(env, slices, registry), results, cfg)
     tbl.audit_append(batch, log_root)
     written = tbl.read_audit_folder(spark, log_root).where(F.col("delivered_at") == cfg.stamps.ts) \

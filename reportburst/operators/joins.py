@@ -16,8 +16,10 @@ MAX_BROADCAST_KEYS = 200_000
 
 
 def semi_join_checked(big: DataFrame, big_key: str, keys: DataFrame, key: str,
-                      max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``big`` whose ``big_key`` equals some ``keys[key]`` (NULL matches nothing)."""
+                      max_rows: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, int | None]:
+    """Rows of ``big`` whose ``big_key`` equals some ``keys[key]`` (NULL matches nothing), and the
+    number of distinct keys when it is within the broadcast bound (else None)."""
     distinct = keys.select(F.col(key).alias("_rb_key")).where(F.col("_rb_key").isNotNull()).distinct()
-    side = F.broadcast(distinct) if distinct.limit(max_rows + 1).count() <= max_rows else distinct
-    return big.join(side, big[big_key] == side["_rb_key"], "left_semi")
+    n = distinct.limit(max_rows + 1).count()
+    side = F.broadcast(distinct) if n <= max_rows else distinct
+    return big.join(side, big[big_key] == side["_rb_key"], "left_semi"), (n if n <= max_rows else None)

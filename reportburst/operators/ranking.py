@@ -8,8 +8,9 @@ locally. It then counts rows per (partition, group), turns those counts into off
 prefix sum over the small count table, and adds each row's offset inside its partition.
 
 Cost: one sampling pass and one range shuffle of the input, plus an aggregate and a join whose
-small side holds at most (partitions + groups) rows; adaptive execution broadcasts it when its
-measured size allows, and otherwise joins by shuffle.
+small side holds at most (partitions + groups) rows. That side is broadcast when the number of
+groups is proven small (no groups, a bound the caller proved, or a distinct count of the group
+columns alone, which reads only those columns); otherwise the join shuffles.
 """
 
 from __future__ import annotations
@@ -23,13 +24,26 @@ from reportburst.session import shuffle_partitions
 
 _PART, _ROW, _FIRST, _BEFORE, _N = "_rb_part", "_rb_row", "_rb_first", "_rb_before", "_rb_n"
 
+# Groups whose offsets may be broadcast: one small row per (partition, group).
+MAX_BROADCAST_GROUPS = 200_000
+
+
+def _few_groups(df: DataFrame, group: list[str], known_bound: int | None) -> bool:
+    if not group:
+        return True
+    if known_bound is not None:
+        return known_bound <= MAX_BROADCAST_GROUPS
+    return df.select(*group).distinct().limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+
 
 def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
-              name: str = "position", num_partitions: int | None = None) -> DataFrame:
+              name: str = "position", num_partitions: int | None = None,
+              max_groups: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` within its ``partition_by`` group.
 
     Rows that tie on every sort key take consecutive positions in an unspecified order, so make
     ``order`` total (end it with the remaining columns) when positions must be reproducible.
+    ``max_groups`` is an upper bound on the number of groups the caller has already proved.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
@@ -47,7 +61,8 @@ def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str
     earlier = Window.partitionBy(*gkeys).orderBy("_rb_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rb_p", *gkeys, _FIRST, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE))
     cond = [F.col(_PART) == F.col("_rb_p")] + [F.col(c).eqNullSafe(F.col(g)) for c, g in zip(group, gkeys)]
-    joined = ranged.join(offsets, cond, "inner")
+    side = F.broadcast(offsets) if _few_groups(df, group, max_groups) else offsets
+    joined = ranged.join(side, cond, "inner")
     pos = (F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST) + 1).alias(name)
     return joined.select(*df.columns, pos)
 

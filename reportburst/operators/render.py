@@ -213,8 +213,9 @@ def csv_lines(spec: ReportSpec, rows: DataFrame) -> Column:
 def slice_rows(spec: ReportSpec, source: DataFrame, wanted: DataFrame) -> DataFrame:
     """All detail rows of the slices whose key values appear in ``wanted.filter_value``, with their
     1-based ``position`` in report order."""
-    rows = semi_join_checked(spec.rows(source), spec.key, wanted, "filter_value")
-    return positions(rows, spec.total_order(), partition_by=[spec.key], name="position")
+    rows, n_keys = semi_join_checked(spec.rows(source), spec.key, wanted, "filter_value")
+    return positions(rows, spec.total_order(), partition_by=[spec.key], name="position",
+                     max_groups=n_keys)
 
 
 def csv_documents(spec: ReportSpec, source: DataFrame, wanted: DataFrame) -> DataFrame:

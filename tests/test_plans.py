@@ -88,3 +88,14 @@ def test_empty_body_matches_rendered_empty_slice(spark):
     html = render.html_documents(reports.PORTFOLIO, rec, render.slice_sections(reports.PORTFOLIO, src), st) \
         .collect()[0].html
     assert render.empty_body(reports.PORTFOLIO) in html
+
+
+def test_ranking_broadcasts_its_offsets_instead_of_reshuffling(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.portfolio_summary(spark, data_dir("sf0.001"))
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

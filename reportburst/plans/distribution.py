@@ -204,8 +204,9 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
     tbl.audit_append(batch, log_root)
     written = tbl.read_audit_folder(spark, log_root).where(F.col("delivered_at") == cfg.stamps.ts) \
         if _exists(spark, log_root) else tbl.conform(batch.limit(0), "delivery_audit_log")
-    return RunResult(audit=written.select(*columns("delivery_audit_log")), summary=run_summary(written),
-                     outbox_path=outbox)
+    run_summary(written).write.mode("errorifexists").parquet(f"{work_dir}/summary")
+    return RunResult(audit=written.select(*columns("delivery_audit_log")),
+                     summary=spark.read.parquet(f"{work_dir}/summary"), outbox_path=outbox)
 
 
 def pending_recipients(config: DataFrame, log: DataFrame, cfg: RunConfig) -> DataFrame:

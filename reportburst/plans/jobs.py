@@ -248,15 +248,24 @@ def next_recipient_id(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def add_recipients(spark: SparkSession, namespace: str) -> DataFrame:
-    """Rows added by the create requests; the next table version holds the old rows plus these."""
+    """Rows added by the create requests. The next table version (old rows plus these) and the
+    rejected creates are written beside each other; the added rows are returned."""
     t = _t(spark, namespace)
-    added, _rejected = recipients.add_recipients(t.recipient_config, t.recipient_requests)
-    return added
+    added, rejected = recipients.add_recipients(t.recipient_config, t.recipient_requests)
+    root = fresh_dir(spark, "add")
+    added.write.mode("errorifexists").parquet(f"{root}/added")
+    written = spark.read.parquet(f"{root}/added")
+    tbl.write_snapshot(spark, t.recipient_config.unionByName(tbl.conform(written, "recipient_config")),
+                       f"{root}/recipient_config")
+    rejected.write.mode("errorifexists").parquet(f"{root}/rejected_creates")
+    return written
 
 
-def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _snapshot(spark: SparkSession, name: str, df: DataFrame, not_found: DataFrame | None = None) -> DataFrame:
     root = fresh_dir(spark, name)
     tbl.write_snapshot(spark, df, f"{root}/recipient_config")
+    if not_found is not None:
+        not_found.write.mode("errorifexists").parquet(f"{root}/toggles_not_found")
     return tbl.read_snapshot(spark, f"{root}/recipient_config", "recipient_config")
 
 
@@ -272,8 +281,8 @@ def delete_recipients(spark: SparkSession, namespace: str) -> DataFrame:
 
 def toggle_recipients(spark: SparkSession, namespace: str) -> DataFrame:
     t = _t(spark, namespace)
-    toggled, _not_found = recipients.toggle_recipients(t.recipient_config, t.recipient_requests)
-    return _snapshot(spark, "toggle", toggled)
+    toggled, not_found = recipients.toggle_recipients(t.recipient_config, t.recipient_requests)
+    return _snapshot(spark, "toggle", toggled, not_found)
 
 
 def set_all_active(spark: SparkSession, namespace: str) -> DataFrame:
@@ -284,7 +293,7 @@ def set_all_active(spark: SparkSession, namespace: str) -> DataFrame:
 def apply_recipient_requests(spark: SparkSession, namespace: str) -> DataFrame:
     t = _t(spark, namespace)
     merged = recipients.apply_requests(t.recipient_config, t.recipient_requests)
-    return _snapshot(spark, "requests", merged.table)
+    return _snapshot(spark, "requests", merged.table, merged.not_found)
 
 
 def dedupe_audit_log(spark: SparkSession, namespace: str) -> DataFrame:

@@ -91,9 +91,10 @@ def distinct_slices(config: DataFrame, sources: dict[str, DataFrame],
 
 def report_row_counts(config: DataFrame, sources: dict[str, DataFrame],
                       registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
-    """Each active recipient of a known type with its full report row count (0 for no match)."""
+    """Each active recipient of a known type with its full report row count; a NULL or empty
+    filter value selects nothing, so it counts 0."""
     recips = known_active(config, registry).select("recipient_id", "report_type", "filter_value")
-    counts = all_key_counts(sources, registry)
+    counts = all_key_counts(sources, registry).where(F.col("filter_value") != "")
     return recips.join(counts, ["report_type", "filter_value"], "left").select(
         "recipient_id", "report_type", "filter_value", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
@@ -365,6 +366,7 @@ REPORT_ROW_COUNTS_SQL = f"""
 WITH c AS ({_SLICE_COUNTS_SQL})
 SELECT r.recipient_id, r.report_type, r.filter_value, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
 FROM recipient_config r LEFT JOIN c ON r.report_type = c.report_type AND r.filter_value = c.filter_value
+     AND r.filter_value <> ''
 WHERE r.is_active AND r.{_KNOWN_SQL}
 """
 

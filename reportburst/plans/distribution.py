@@ -76,12 +76,14 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
     for spec in registry.values():
         src = sources[spec.source]
         mine = base.where(F.col("report_type") == spec.name)
-        keys = mine.select(F.col("filter_value").alias("_rb_key")).where(F.col("_rb_key").isNotNull()).distinct()
+        # a NULL or empty filter value selects nothing: such recipients get the empty report
+        keys = mine.select(F.col("filter_value").alias("_rb_key")).where(F.col("_rb_key") != "").distinct()
         bodies = keys.join(render.slice_sections(spec, src), "_rb_key", "left").select(
             "_rb_key", render.body_html(spec).alias("body_html"),
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-        attachments = render.attachment_documents(spec, src, mine.where(F.col("format") == "CSV"),
-                                                  mine.where(F.col("format") == "Excel"))
+        wanted = mine.where(F.col("filter_value") != "")
+        attachments = render.attachment_documents(spec, src, wanted.where(F.col("format") == "CSV"),
+                                                  wanted.where(F.col("format") == "Excel"))
         docs = bodies.join(attachments, "_rb_key", "left")
         parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
                                  "body_html", "row_count", "csv", "xlsx",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reportburst.operators.joins import expanding_join
 from reportburst.operators.ranking import positions, top_k
 from reportburst.operators.reports import (
     BUILT_IN, COLLECTION_ORDER_SQL, COLLECTION_ROWS_SQL, PORTFOLIO_ORDER_SQL, PORTFOLIO_ROWS_SQL, ReportSpec,
@@ -136,13 +137,13 @@ def recipient_kpis(config: DataFrame, sources: dict[str, DataFrame]) -> DataFram
 def burst(spec: ReportSpec, config: DataFrame, source: DataFrame) -> DataFrame:
     """Every (active subscriber of ``spec``, slice row) pair: the recipient's detail rows.
 
-    The subscriber side is broadcast by the planner when its size estimate allows; otherwise the
-    shuffle join's skewed partitions (a hot region) are split by adaptive execution.
+    The subscriber side is broadcast when its counted size allows; otherwise hot regions are
+    salted so that no task receives a whole hot region (see ``joins.expanding_join``).
     """
     recips = active(config).where(F.col("report_type") == spec.name) \
         .select("recipient_id", "email", "filter_value")
     rows = spec.rows(source)
-    return recips.join(rows, recips["filter_value"] == rows[spec.key], "inner") \
+    return expanding_join(rows, recips, spec.key, "filter_value") \
         .select("recipient_id", "email", "filter_value", *[rows[c] for c in spec.output_columns])
 
 

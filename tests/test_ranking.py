@@ -38,3 +38,14 @@ def test_top_k_per_group(spark):
     got = top_k(df, 5, [F.col("v").desc()], ["g"], name="p")
     counts = {r.g: r.c for r in got.groupBy("g").agg(F.count("*").alias("c")).collect()}
     assert counts["hot"] == 5 and max(counts.values()) == 5
+
+
+def test_salted_expanding_join_equals_plain_join(spark):
+    from reportburst.operators.joins import expanding_join
+    big = spark.createDataFrame(_rows(4000), "g string, v int, s string")
+    small = spark.createDataFrame([(f"k{i % 45}", i) for i in range(300)] + [("hot", 1000 + i) for i in range(20)],
+                                  "key string, rid int")
+    plain = big.join(small, big["g"] == small["key"])
+    salted = expanding_join(big, small, "g", "key", max_broadcast_rows=0, salts=7, hot_share=0.05)
+    assert "_rb_salt" not in salted.columns
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

@@ -12,33 +12,34 @@ from reportburst.operators.burst import active, known_active
 from reportburst.operators.reports import BUILT_IN, ReportSpec
 
 
-def export_report_files(config: DataFrame, sources: dict[str, DataFrame], out_dir: str,
-                        registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
-    """Write each needed slice in full as one CSV file under ``report_type=<t>/region=<r>``.
+def slice_file_lines(spec: ReportSpec, source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(report_type, region, position, value)``: a header line (position 0) and one CSV line per
+    slice row, for every key in ``wanted.filter_value``."""
+    keys = wanted.select("filter_value").where(F.col("filter_value").isNotNull()).distinct()
+    ranked = render.slice_rows(spec, source, keys)
+    types = {f.name: f.dataType for f in ranked.schema.fields}
+    line = F.concat_ws(",", *[render.csv_field(F.col(c), types[c]) for c in spec.output_columns])
+    data = ranked.select(F.lit(spec.name).alias("report_type"), F.col(spec.key).alias("region"),
+                         F.col("position").cast("bigint").alias("position"), line.alias("value"))
+    header = keys.select(F.lit(spec.name).alias("report_type"), F.col("filter_value").alias("region"),
+                         F.lit(0).cast("bigint").alias("position"),
+                         F.lit(",".join(spec.output_columns)).alias("value"))
+    return data.unionByName(header)
+
+
+def write_slice_files(lines: DataFrame, out_dir: str) -> None:
+    """Write lines as one CSV file per slice under ``report_type=<t>/region=<r>``, in position order.
 
-    Lines are written as rows of a text table, sorted by position within each slice, so a slice's
-    file is streamed line by line rather than built as one value. ``out_dir`` must be new; each
-    export is a complete new folder, and readers take the newest. Returns ``(report_type, region,
-    data_rows)`` counted from the files written.
+    Lines are rows of a text table sorted within each slice, so a slice's file is streamed line by
+    line rather than built as one value. ``out_dir`` must be new.
     """
-    spark = config.sparkSession
-    parts = []
-    for spec in registry.values():
-        wanted = known_active(config, registry).where(
-            (F.col("report_type") == spec.name) & F.col("filter_value").isNotNull()).select("filter_value").distinct()
-        ranked = render.slice_rows(spec, sources[spec.source], wanted)
-        types = {f.name: f.dataType for f in ranked.schema.fields}
-        line = F.concat_ws(",", *[render.csv_field(F.col(c), types[c]) for c in spec.output_columns])
-        data = ranked.select(F.lit(spec.name).alias("report_type"), F.col(spec.key).alias("region"),
-                             F.col("position").cast("bigint").alias("position"), line.alias("value"))
-        header = wanted.select(F.lit(spec.name).alias("report_type"), F.col("filter_value").alias("region"),
-                               F.lit(0).cast("bigint").alias("position"),
-                               F.lit(",".join(spec.output_columns)).alias("value"))
-        parts.append(data.unionByName(header))
-    lines = reduce(DataFrame.unionByName, parts)
     (lines.repartition("report_type", "region").sortWithinPartitions("report_type", "region", "position")
      .select("value", "report_type", "region")
      .write.mode("errorifexists").partitionBy("report_type", "region").option("lineSep", "\r\n").text(out_dir))
+
+
+def read_slice_file_counts(spark, out_dir: str) -> DataFrame:
+    """``(report_type, region, data_rows)`` counted from written slice files."""
     previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
@@ -50,6 +51,21 @@ def export_report_files(config: DataFrame, sources: dict[str, DataFrame], out_di
     return written.groupBy("report_type", "region").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("data_rows"))
 
 
+def export_report_files(config: DataFrame, sources: dict[str, DataFrame], out_dir: str,
+                        registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
+    """Write each needed slice in full as one CSV file under ``report_type=<t>/region=<r>``.
+
+    ``out_dir`` must be new; each export is a complete new folder, and readers take the newest.
+    Returns ``(report_type, region, data_rows)`` counted from the files written.
+    """
+    parts = []
+    for spec in registry.values():
+        wanted = known_active(config, registry).where(F.col("report_type") == spec.name)
+        parts.append(slice_file_lines(spec, sources[spec.source], wanted))
+    write_slice_files(reduce(DataFrame.unionByName, parts), out_dir)
+    return read_slice_file_counts(config.sparkSession, out_dir)
+
+
 def report_preview(config: DataFrame, sources: dict[str, DataFrame], cfg,
                    registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
     """Render the report of the active recipient with the smallest id (then name, then email).

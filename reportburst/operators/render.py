@@ -143,19 +143,29 @@ def empty_body(spec: ReportSpec) -> str:
             "<tbody></tbody></table>")
 
 
-def envelope(rows: Column, stamps: RunStamps, theme: Theme = Theme(), k: int = HEAD_ROWS) -> tuple[Column, Column]:
+def envelope(rows: Column, stamps: RunStamps, theme: Theme = Theme(), k: int = HEAD_ROWS,
+             exported: Column | None = None, export_dir: str | None = None) -> tuple[Column, Column]:
     """Recipient parts of the HTML document: ``(head, tail)`` around the slice body.
 
     Needs the recipient columns and ``rows``, the slice's full row count, for the truncation note.
+    When ``exported`` is true the slice was written as a file under ``export_dir`` instead of
+    being attached, and the note says where.
     """
     esc = lambda c: html_escape(F.coalesce(F.col(c).cast("string"), F.lit("-")))
     style = STYLE.format(**theme.__dict__)
     n = F.coalesce(rows, F.lit(0))
     attached = F.col("format").isin("CSV", "Excel")
-    note = F.when(n > k, F.concat(
-        F.lit(f'<p class="note">Showing {k} of '), F.format_number(n, 0), F.lit(" rows."),
-        F.when(attached, F.concat(F.lit(" Full dataset attached as "), F.col("format"), F.lit("."))).otherwise(F.lit("")),
-        F.lit("</p>"))).otherwise(F.lit(""))
+    where = F.lit("")
+    if exported is not None:
+        where = F.when(attached & exported, F.concat(
+            F.lit(f" Full dataset exported to {export_dir}/report_type="), html_escape(F.col("report_type")),
+            F.lit("/region="), html_escape(F.col("filter_value")), F.lit(".")))
+        attached = attached & ~exported
+    shown = F.when(n > k, F.concat(
+        F.lit(f"Showing {k} of "), F.format_number(n, 0), F.lit(" rows."),
+        F.when(attached, F.concat(F.lit(" Full dataset attached as "), F.col("format"), F.lit("."))).otherwise(F.lit(""))))
+    text = F.concat(F.coalesce(shown, F.lit("")), F.coalesce(where, F.lit("")))
+    note = F.when(text != "", F.concat(F.lit('<p class="note">'), F.ltrim(text), F.lit("</p>"))).otherwise(F.lit(""))
     head = F.concat(
         F.lit(f'<!DOCTYPE html><html><head><meta charset="utf-8"><style>{style}</style></head><body>'
               f'<div class="top"><span class="brand">{theme.brand}</span>'

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions.stamps import RunStamps, attachment_name, delivery_id, subject_line
-from reportburst.operators import render
+from reportburst.operators import exports, render
 from reportburst.operators.burst import active
 from reportburst.operators.delivery import DISPATCH_SCHEMA, AcceptAll, Sender, build_messages, dispatch, gate
 from reportburst.operators.reports import BUILT_IN, ReportSpec, unknown_type_message
@@ -37,6 +37,9 @@ class RunConfig:
     allow_list: tuple[str, ...] = ()
     sender_address: str = "reports@example.com"
     theme: render.Theme = field(default_factory=render.Theme)
+    # Slices above this many rows are written as CSV files under the run folder instead of being
+    # attached: an attachment is one value, and one value must fit in a task and in a message.
+    max_inline_rows: int = 1_000_000
 
     @property
     def stamps(self) -> RunStamps:
@@ -64,15 +67,18 @@ def _by_type(registry: dict[str, ReportSpec], value) -> Column:
 
 
 def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
-                    registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
-    """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv, xlsx)``
-    plus the documents' lengths, so sizing a run reads only small columns.
-
-    CSV and XLSX are built only for slices with a subscriber in that format. Documents are stored
-    once per slice, however many recipients share it.
+                    registry: dict[str, ReportSpec] = BUILT_IN, max_inline_rows: int = 1_000_000,
+                    export_dir: str | None = None) -> DataFrame:
+    """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv,
+    xlsx, exported)`` plus the documents' lengths, so sizing a run reads only small columns.
+
+    CSV and XLSX are built only for slices with a subscriber in that format and at most
+    ``max_inline_rows`` rows. Larger slices with such subscribers are written, line by line, as one
+    CSV file each under ``export_dir`` (this call writes them) and flagged ``exported``. Documents
+    are stored once per slice, however many recipients share it.
     """
     base = recipients.select(*STAGED)
-    parts = []
+    parts, oversized = [], []
     for spec in registry.values():
         src = sources[spec.source]
         mine = base.where(F.col("report_type") == spec.name)
@@ -81,28 +87,41 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
         bodies = keys.join(render.slice_sections(spec, src), "_rb_key", "left").select(
             "_rb_key", render.body_html(spec).alias("body_html"),
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-        wanted = mine.where(F.col("filter_value") != "")
-        attachments = render.attachment_documents(spec, src, wanted.where(F.col("format") == "CSV"),
-                                                  wanted.where(F.col("format") == "Excel"))
+        sizes = bodies.select(F.col("_rb_key").alias("filter_value"), "row_count")
+        wanted = mine.where((F.col("filter_value") != "") & F.col("format").isin("CSV", "Excel"))
+        inline = wanted.join(sizes.where(F.col("row_count") <= max_inline_rows).select("filter_value"),
+                             "filter_value", "left_semi")
+        attachments = render.attachment_documents(spec, src, inline.where(F.col("format") == "CSV"),
+                                                  inline.where(F.col("format") == "Excel"))
+        if export_dir is not None:
+            large = wanted.join(sizes.where(F.col("row_count") > max_inline_rows).select("filter_value"),
+                                "filter_value", "left_semi")
+            oversized.append(exports.slice_file_lines(spec, src, large))
         docs = bodies.join(attachments, "_rb_key", "left")
         parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
                                  "body_html", "row_count", "csv", "xlsx",
+                                 (F.col("row_count") > max_inline_rows).alias("exported"),
                                  F.length("body_html").alias("body_chars"), F.length("csv").alias("csv_chars"),
                                  F.octet_length("xlsx").alias("xlsx_bytes")))
+    if oversized:
+        exports.write_slice_files(reduce(DataFrame.unionByName, oversized), export_dir)
     return reduce(DataFrame.unionByName, parts)
 
 
 def envelopes(recipients: DataFrame, slice_counts: DataFrame, cfg: RunConfig,
-              registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
+              registry: dict[str, ReportSpec] = BUILT_IN, export_dir: str | None = None) -> DataFrame:
     """Per recipient row: gate, ids, subject, attachment name, the recipient's HTML head and tail,
     the slice row count, and for unknown report types the error. ``_row`` is a stable row key."""
     st = cfg.stamps
-    counts = slice_counts.select(F.col("report_type").alias("_rt"), F.col("slice_key"), F.col("row_count").alias("_n"))
+    flag = F.col("exported") if "exported" in slice_counts.columns else F.lit(False)
+    counts = slice_counts.select(F.col("report_type").alias("_rt"), F.col("slice_key"), F.col("row_count").alias("_n"),
+                                 flag.alias("_exported"))
     base = recipients.select(*STAGED)
     j = base.join(counts, (base["report_type"] == counts["_rt"]) & (base["filter_value"] == counts["slice_key"]), "left")
     known = F.col("report_type").isin(list(registry))
     n = F.when(known, F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    head, tail = render.envelope(n, st, cfg.theme)
+    head, tail = render.envelope(n, st, cfg.theme, exported=F.coalesce(F.col("_exported"), F.lit(False)),
+                                 export_dir=export_dir)
     g, reason = gate(F.col("email"), cfg.dry_run, cfg.allow_list)
     return j.select(
         F.monotonically_increasing_id().alias("_row"), *[base[c] for c in STAGED], n.alias("row_count"),
@@ -123,8 +142,10 @@ def documents(env: DataFrame, slices: DataFrame, registry: dict[str, ReportSpec]
     """Full documents for the given envelopes: ``html``, and ``csv`` or ``xlsx`` by format."""
     j = _slice_join(env, slices)
     body = F.coalesce(F.col("body_html"), _by_type(registry, render.empty_body))
-    csv = F.when(F.col("format") == "CSV", F.coalesce(F.col("csv"), _by_type(registry, render.csv_header)))
-    xlsx = F.when(F.col("format") == "Excel", F.coalesce(F.col("xlsx"), _by_type(registry, render.empty_workbook)))
+    inline = ~F.coalesce(F.col("exported"), F.lit(False))
+    csv = F.when((F.col("format") == "CSV") & inline, F.coalesce(F.col("csv"), _by_type(registry, render.csv_header)))
+    xlsx = F.when((F.col("format") == "Excel") & inline,
+                  F.coalesce(F.col("xlsx"), _by_type(registry, render.empty_workbook)))
     return j.select(*[env[c] for c in env.columns],
                     F.when(F.col("head_html").isNotNull(), F.concat("head_html", body, "tail_html")).alias("html"),
                     F.when(F.col("head_html").isNotNull(), csv).alias("csv"),
@@ -135,13 +156,15 @@ def payload_sizes(env: DataFrame, slices: DataFrame, registry: dict[str, ReportS
     """Per envelope: HTML characters, CSV characters and XLSX bytes, from lengths only, so no
     document is copied per recipient."""
     lengths = slices.select("report_type", "slice_key", F.col("body_chars").alias("_bl"),
-                            F.col("csv_chars").alias("_cl"), F.col("xlsx_bytes").alias("_xl"))
+                            F.col("csv_chars").alias("_cl"), F.col("xlsx_bytes").alias("_xl"), "exported")
     j = _slice_join(env, lengths)
     known = F.col("head_html").isNotNull()
+    inline = ~F.coalesce(F.col("exported"), F.lit(False))
     html = F.length("head_html") + F.coalesce(F.col("_bl"), F.length(_by_type(registry, render.empty_body))) \
         + F.length("tail_html")
-    csv = F.when(F.col("format") == "CSV", F.coalesce(F.col("_cl"), F.length(_by_type(registry, render.csv_header))))
-    xlsx = F.when(F.col("format") == "Excel",
+    csv = F.when((F.col("format") == "CSV") & inline,
+                 F.coalesce(F.col("_cl"), F.length(_by_type(registry, render.csv_header))))
+    xlsx = F.when((F.col("format") == "Excel") & inline,
                   F.coalesce(F.col("_xl"), F.octet_length(_by_type(registry, render.empty_workbook))))
     return j.select(*[env[c] for c in env.columns], F.when(known, html).alias("html_chars"),
                     F.when(known, csv).alias("csv_chars"), F.when(known, xlsx).alias("xlsx_bytes"),
@@ -182,15 +205,17 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
     """Run one distribution for ``recipients`` (default: every active recipient).
 
     The outbox (``<work_dir>/outbox/slices`` and ``<work_dir>/outbox/envelopes``) is written before
-    any send; dispatch results are written once to ``<work_dir>/dispatch``; the audit rows are
+    any send, and slices too large to attach are written to ``<work_dir>/exports``; dispatch results are written once to ``<work_dir>/dispatch``; the audit rows are
     appended to the day-partitioned log at ``log_root`` in one write.
     """
     sources = {spec.source: tbl.read_table(spark, t.namespace, spec.source) for spec in registry.values()}
     who = recipients if recipients is not None else active(t.recipient_config)
     outbox = f"{work_dir}/outbox"
-    slice_documents(who, sources, registry).write.mode("errorifexists").parquet(f"{outbox}/slices")
+    exported = f"{work_dir}/exports"
+    slice_documents(who, sources, registry, cfg.max_inline_rows, exported) \
+        .write.mode("errorifexists").parquet(f"{outbox}/slices")
     slices = spark.read.parquet(f"{outbox}/slices")
-    envelopes(who, slices.select("report_type", "slice_key", "row_count"), cfg, registry) \
+    envelopes(who, slices.select("report_type", "slice_key", "row_count", "exported"), cfg, registry, exported) \
         .write.mode("errorifexists").parquet(f"{outbox}/envelopes")
     env = spark.read.parquet(f"{outbox}/envelopes")
     if cfg.dry_run or not cfg.allow_list:

@@ -391,8 +391,8 @@ def delivery_gate(spark: SparkSession, namespace: str) -> DataFrame:
 
 def _outbox(t: tbl.Tables, cfg) -> tuple[DataFrame, DataFrame]:
     act = burst.active(t.recipient_config)
-    slices = distribution.slice_documents(act, _sources(t))
-    return distribution.envelopes(act, slices.select("report_type", "slice_key", "row_count"), cfg), slices
+    slices = distribution.slice_documents(act, _sources(t), max_inline_rows=cfg.max_inline_rows)
+    return distribution.envelopes(act, slices.select("report_type", "slice_key", "row_count", "exported"), cfg), slices
 
 
 def build_messages(spark: SparkSession, namespace: str) -> DataFrame:

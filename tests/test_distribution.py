@@ -99,3 +99,27 @@ def test_active_recipient_helpers_agree(spark):
     root = data_dir("odd")
     cfg = spark.read.parquet(f"{root}/recipient_config.parquet")
     assert burst.active(cfg).count() == cfg.where("is_active").count()
+
+
+def test_oversized_slices_are_exported_whole_instead_of_attached(spark):
+    root = data_dir("odd")
+    t = tbl.Tables(spark, root)
+    cfg = distribution.RunConfig(datetime(2027, 1, 4, 7), max_inline_rows=50)
+    work = _fresh()
+    res = distribution.run_distribution(spark, t, cfg, f"{work}/w", f"{work}/log")
+    slices = spark.read.parquet(f"{work}/w/outbox/slices")
+    big = {(r.report_type, r.slice_key): r.row_count for r in slices.where("exported").collect()}
+    assert big and all(n > 50 for n in big.values())
+    assert slices.where("exported AND (csv IS NOT NULL OR xlsx IS NOT NULL)").count() == 0
+    from reportburst.operators import exports
+    written = {(r.report_type, r.region): r.data_rows
+               for r in exports.read_slice_file_counts(spark, f"{work}/w/exports").collect()}
+    cfgs = spark.read.parquet(f"{root}/recipient_config.parquet").where("is_active AND format IN ('CSV', 'Excel')")
+    needed = {(r.report_type, r.filter_value) for r in cfgs.collect()}
+    assert written == {k: n for k, n in big.items() if k in needed}
+    env = spark.read.parquet(f"{work}/w/outbox/envelopes")
+    notes = env.join(slices.where("exported").select(F.col("report_type").alias("rt"), "slice_key"),
+                     (env.report_type == F.col("rt")) & (env.filter_value == F.col("slice_key"))) \
+        .where("format IN ('CSV', 'Excel')").collect()
+    assert notes and all("Full dataset exported to" in r.tail_html for r in notes)
+    assert res.audit.count() == spark.read.parquet(f"{root}/recipient_config.parquet").where("is_active").count()

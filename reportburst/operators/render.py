@@ -151,7 +151,9 @@ def envelope(rows: Column, stamps: RunStamps, theme: Theme = Theme(), k: int = H
     When ``exported`` is true the slice was written as a file under ``export_dir`` instead of
     being attached, and the note says where.
     """
-    esc = lambda c: html_escape(F.coalesce(F.col(c).cast("string"), F.lit("-")))
+    def esc(name: str) -> Column:
+        return html_escape(F.coalesce(F.col(name).cast("string"), F.lit("-")))
+
     style = STYLE.format(**theme.__dict__)
     n = F.coalesce(rows, F.lit(0))
     attached = F.col("format").isin("CSV", "Excel")

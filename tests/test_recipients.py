@@ -28,8 +28,8 @@ def _norm_filters(filters, col, val):
     return out, (col if col else "region"), (val if val is not None else "")
 
 
-def sequential_model(config: list[dict], requests: list[dict]) -> list[dict]:
-    """Apply requests one at a time, in request_seq order."""
+def sequential_model(config: list[dict], requests: list[dict], not_found: list | None = None) -> list[dict]:
+    """Apply requests one at a time, in request_seq order; toggles of ids without rows go to ``not_found``."""
     rows = [dict(r) for r in config]
     for q in sorted(requests, key=lambda q: q["request_seq"]):
         a, rid = q["action"], q["recipient_id"]
@@ -50,6 +50,8 @@ def sequential_model(config: list[dict], requests: list[dict]) -> list[dict]:
         elif a == "delete":
             rows = [r for r in rows if r["recipient_id"] != rid]
         elif a == "toggle":
+            if not_found is not None and not any(r["recipient_id"] == rid for r in rows):
+                not_found.append(q["request_seq"])
             for r in rows:
                 if r["recipient_id"] == rid:
                     r["is_active"] = not r["is_active"]
@@ -67,9 +69,11 @@ def test_merged_feed_matches_sequential_model(spark):
     root = data_dir("odd")
     cfg = spark.read.parquet(f"{root}/recipient_config.parquet")
     req = spark.read.parquet(f"{root}/recipient_requests.parquet")
-    got = recipients.apply_requests(cfg, req).table.collect()
-    model = sequential_model([r.asDict() for r in cfg.collect()], [r.asDict() for r in req.collect()])
-    assert sorted(_key(r.asDict()) for r in got) == sorted(_key(r) for r in model)
+    merged = recipients.apply_requests(cfg, req)
+    missing = []
+    model = sequential_model([r.asDict() for r in cfg.collect()], [r.asDict() for r in req.collect()], missing)
+    assert sorted(_key(r.asDict()) for r in merged.table.collect()) == sorted(_key(r) for r in model)
+    assert sorted(r.request_seq for r in merged.not_found.collect()) == sorted(missing)
 
 
 def test_merged_feed_on_built_rows(spark):
@@ -94,6 +98,34 @@ def test_merged_feed_on_built_rows(spark):
     assert sorted(_key(r.asDict()) for r in got) == sorted(_key(r) for r in model)
 
 
+def test_deletes_of_the_largest_id_make_creates_reuse_ids(spark):
+    # made-up requests: ids 2 and 5 exist with a gap at 3-4; deleting the largest id lets the next
+    # create take it again, and deleting 5 then 2 makes the following create start over at 1
+    from datetime import datetime
+    ts = datetime(2026, 6, 1)
+    cfg = spark.createDataFrame([(2, "A", "a@x", "C", "R", "portfolio_summary", "region", "R1", None, "PDF", True, None),
+                                 (5, "B", "b@x", "C", "R", "collection_report", None, None, "[]", "CSV", False, None)],
+                                schemas.RECIPIENT_CONFIG)
+
+    def create(seq, name):
+        return (seq, "create", None, name, f"{name}@x", "C", "R", "portfolio_summary", "PDF", True, None, None, "R1", ts)
+
+    def act(seq, action, rid, flag=None, email=None):
+        return (seq, action, rid, None, email, None, None, None, None, flag, None, None, None, ts)
+
+    rq = [create(1, "n6"), act(2, "delete", 6), create(3, "again6"), act(4, "toggle", 6),
+          act(5, "update", 6, email="u6@x"), act(6, "delete", 6), act(7, "delete", 5), create(8, "three"),
+          act(9, "delete", 3), act(10, "delete", 2), act(11, "toggle", 2), create(12, "one"),
+          act(13, "update", 1, flag=False), create(14, "two"), act(15, "toggle", 9)]
+    req = spark.createDataFrame(rq, schemas.RECIPIENT_REQUESTS)
+    merged = recipients.apply_requests(cfg, req)
+    got = merged.table.collect()
+    model = sequential_model([r.asDict() for r in cfg.collect()], [r.asDict() for r in req.collect()])
+    assert sorted(_key(r.asDict()) for r in got) == sorted(_key(r) for r in model)
+    assert sorted(r.recipient_id for r in got) == [1, 2]
+    assert sorted(r.request_seq for r in merged.not_found.collect()) == [11, 15]
+
+
 def test_toggling_twice_changes_nothing(spark):
     root = data_dir("odd")
     cfg = spark.read.parquet(f"{root}/recipient_config.parquet")

@@ -87,7 +87,10 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
         bodies = keys.join(render.slice_sections(spec, src), "_rb_key", "left").select(
             "_rb_key", render.body_html(spec).alias("body_html"),
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-        sizes = bodies.select(F.col("_rb_key").alias("filter_value"), "row_count")
+        # row counts alone (a partial aggregate over the key column) decide attach or export,
+        # so neither branch re-renders the bodies
+        sizes = keys.join(src.groupBy(F.col(spec.key).alias("_rb_key")).agg(F.count(F.lit(1)).alias("row_count")),
+                          "_rb_key").select(F.col("_rb_key").alias("filter_value"), "row_count")
         wanted = mine.where((F.col("filter_value") != "") & F.col("format").isin("CSV", "Excel"))
         inline = wanted.join(sizes.where(F.col("row_count") <= max_inline_rows).select("filter_value"),
                              "filter_value", "left_semi")
@@ -96,15 +99,17 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
         if export_dir is not None:
             large = wanted.join(sizes.where(F.col("row_count") > max_inline_rows).select("filter_value"),
                                 "filter_value", "left_semi")
-            oversized.append(exports.slice_file_lines(spec, src, large))
+            oversized.append((spec, src, large))
         docs = bodies.join(attachments, "_rb_key", "left")
         parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
                                  "body_html", "row_count", "csv", "xlsx",
                                  (F.col("row_count") > max_inline_rows).alias("exported"),
                                  F.length("body_html").alias("body_chars"), F.length("csv").alias("csv_chars"),
                                  F.octet_length("xlsx").alias("xlsx_bytes")))
-    if oversized:
-        exports.write_slice_files(reduce(DataFrame.unionByName, oversized), export_dir)
+    # one small check (slice counts only) spares ranking and writing when nothing is oversized
+    if oversized and not reduce(DataFrame.unionByName, [w.select("filter_value") for _, _, w in oversized]).isEmpty():
+        lines = [exports.slice_file_lines(spec, src, large) for spec, src, large in oversized]
+        exports.write_slice_files(reduce(DataFrame.unionByName, lines), export_dir)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -67,18 +67,16 @@ def _by_type(registry: dict[str, ReportSpec], value) -> Column:
 
 
 def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
-                    registry: dict[str, ReportSpec] = BUILT_IN, max_inline_rows: int = 1_000_000,
-                    export_dir: str | None = None) -> DataFrame:
+                    registry: dict[str, ReportSpec] = BUILT_IN, max_inline_rows: int = 1_000_000) -> DataFrame:
     """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv,
     xlsx, exported)`` plus the documents' lengths, so sizing a run reads only small columns.
 
     CSV and XLSX are built only for slices with a subscriber in that format and at most
-    ``max_inline_rows`` rows. Larger slices with such subscribers are written, line by line, as one
-    CSV file each under ``export_dir`` (this call writes them) and flagged ``exported``. Documents
-    are stored once per slice, however many recipients share it.
+    ``max_inline_rows`` rows. Larger slices are flagged ``exported``; :func:`export_oversized`
+    writes them as files. Documents are stored once per slice, however many recipients share it.
     """
     base = recipients.select(*STAGED)
-    parts, oversized = [], []
+    parts = []
     for spec in registry.values():
         src = sources[spec.source]
         mine = base.where(F.col("report_type") == spec.name)
@@ -96,23 +94,32 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
                              "filter_value", "left_semi")
         attachments = render.attachment_documents(spec, src, inline.where(F.col("format") == "CSV"),
                                                   inline.where(F.col("format") == "Excel"))
-        if export_dir is not None:
-            large = wanted.join(sizes.where(F.col("row_count") > max_inline_rows).select("filter_value"),
-                                "filter_value", "left_semi")
-            oversized.append((spec, src, large))
         docs = bodies.join(attachments, "_rb_key", "left")
         parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
                                  "body_html", "row_count", "csv", "xlsx",
                                  (F.col("row_count") > max_inline_rows).alias("exported"),
                                  F.length("body_html").alias("body_chars"), F.length("csv").alias("csv_chars"),
                                  F.octet_length("xlsx").alias("xlsx_bytes")))
-    # one small check (slice counts only) spares ranking and writing when nothing is oversized
-    if oversized and not reduce(DataFrame.unionByName, [w.select("filter_value") for _, _, w in oversized]).isEmpty():
-        lines = [exports.slice_file_lines(spec, src, large) for spec, src, large in oversized]
-        exports.write_slice_files(reduce(DataFrame.unionByName, lines), export_dir)
     return reduce(DataFrame.unionByName, parts)
 
 
+def export_oversized(recipients: DataFrame, slices: DataFrame, sources: dict[str, DataFrame],
+                     export_dir: str, registry: dict[str, ReportSpec] = BUILT_IN) -> bool:
+    """Write every slice flagged ``exported`` that has a CSV or Excel subscriber as one CSV file
+    under ``export_dir``, line by line. ``slices`` is the written slice table, so finding out that
+    nothing is oversized is one scan of its small flag columns. Returns whether anything was written.
+    """
+    flagged = slices.where(F.col("exported")).select("report_type", F.col("slice_key").alias("filter_value"))
+    if flagged.agg(F.count(F.lit(1))).first()[0] == 0:
+        return False
+    wanted = recipients.where(F.col("format").isin("CSV", "Excel")).select("report_type", "filter_value") \
+        .join(flagged, ["report_type", "filter_value"], "left_semi")
+    lines = [exports.slice_file_lines(spec, sources[spec.source], wanted.where(F.col("report_type") == spec.name))
+             for spec in registry.values()]
+    exports.write_slice_files(reduce(DataFrame.unionByName, lines), export_dir)
+    return True
+
+
 def envelopes(recipients: DataFrame, slice_counts: DataFrame, cfg: RunConfig,
               registry: dict[str, ReportSpec] = BUILT_IN, export_dir: str | None = None) -> DataFrame:
     """Per recipient row: gate, ids, subject, attachment name, the recipient's HTML head and tail,
@@ -217,9 +224,10 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
     who = recipients if recipients is not None else active(t.recipient_config)
     outbox = f"{work_dir}/outbox"
     exported = f"{work_dir}/exports"
-    slice_documents(who, sources, registry, cfg.max_inline_rows, exported) \
+    slice_documents(who, sources, registry, cfg.max_inline_rows) \
         .write.mode("errorifexists").parquet(f"{outbox}/slices")
     slices = spark.read.parquet(f"{outbox}/slices")
+    export_oversized(who, slices, sources, exported, registry)
     envelopes(who, slices.select("report_type", "slice_key", "row_count", "exported"), cfg, registry, exported) \
         .write.mode("errorifexists").parquet(f"{outbox}/envelopes")
     env = spark.read.parquet(f"{outbox}/envelopes")

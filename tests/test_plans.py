@@ -64,9 +64,15 @@ def test_job_count_does_not_grow_with_recipients(spark):
     root = data_dir("sf0.001")
     t = tbl.Tables(spark, root)
     cfg = distribution.RunConfig(datetime(2027, 1, 4, 7))
-    one = burst.active(t.recipient_config)
-    many = one.unionByName(one.withColumn("recipient_id", F.col("recipient_id") + 10**6)) \
-        .unionByName(one.withColumn("recipient_id", F.col("recipient_id") + 2 * 10**6))
+    active = burst.active(t.recipient_config)
+    tripled = active.unionByName(active.withColumn("recipient_id", F.col("recipient_id") + 10**6)) \
+        .unionByName(active.withColumn("recipient_id", F.col("recipient_id") + 2 * 10**6))
+    # both recipient sets are read from written tables, as a run reads its recipient table, so the
+    # two plans differ in row count only
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    active.write.parquet(f"{folder}/one")
+    tripled.write.parquet(f"{folder}/many")
+    one, many = spark.read.parquet(f"{folder}/one"), spark.read.parquet(f"{folder}/many")
 
     def run(recips):
         work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -75,8 +81,8 @@ def test_job_count_does_not_grow_with_recipients(spark):
 
     # three times the recipients: the same plan, give or take a stage that adaptive execution
     # re-plans from the measured sizes
-    base, tripled = _jobs_for(spark, run(one)), _jobs_for(spark, run(many))
-    assert abs(tripled - base) <= 3, (base, tripled)
+    base, more = _jobs_for(spark, run(one)), _jobs_for(spark, run(many))
+    assert abs(more - base) <= 3, (base, more)
 
 
 def test_empty_body_matches_rendered_empty_slice(spark):

@@ -126,6 +126,55 @@ def test_deletes_of_the_largest_id_make_creates_reuse_ids(spark):
     assert sorted(r.request_seq for r in merged.not_found.collect()) == [11, 15]
 
 
+def _random_feed(rng, start_ids: list[int], n: int, ts) -> list[tuple]:
+    """A made-up request feed leaning on creates and on deletes of the highest ids, so that ids
+    get reused often; ids are tracked loosely, unknown ids included on purpose."""
+    ids = list(start_ids)
+    out = []
+    for seq in range(1, n + 1):
+        kind = rng.choices(["create", "delete_top", "delete", "toggle", "update", "bulk"], [5, 4, 1, 4, 2, 1])[0]
+        guess = max(ids, default=0)
+        rid = rng.choice(ids + [guess + 1, 0]) if ids else rng.randint(0, 3)
+        if kind == "create":
+            name = None if rng.random() < 0.1 else f"r{seq}"
+            flag = rng.choice([True, False, None])
+            out.append((seq, "create", None, name, f"{seq}@x", "C", "R", "portfolio_summary", "PDF", flag,
+                        None, None, rng.choice(["R1", "", None]), ts))
+            ids.append(guess + 1)
+        elif kind in ("delete_top", "delete"):
+            target = guess if kind == "delete_top" else rid
+            out.append((seq, "delete", target, None, None, None, None, None, None, None, None, None, None, ts))
+            ids = [i for i in ids if i != target]
+        elif kind == "toggle":
+            out.append((seq, "toggle", rid, None, None, None, None, None, None, None, None, None, None, ts))
+        elif kind == "update":
+            out.append((seq, "update", rid, None, f"u{seq}@x", None, None, None, None, rng.choice([True, None]),
+                        None, None, None, ts))
+        else:
+            out.append((seq, "bulk_toggle", None, None, None, None, None, None, None, rng.choice([True, False]),
+                        None, None, None, ts))
+    return out
+
+
+def test_random_feeds_with_reused_ids_match_model(spark):
+    import random
+    from datetime import datetime
+    ts = datetime(2026, 7, 1)
+    rng = random.Random(7)
+    cfg = spark.createDataFrame([(1, "A", "a@x", "C", "R", "portfolio_summary", "region", "R1", None, "PDF", True, None),
+                                 (2, "B", "b@x", "C", "R", "portfolio_summary", "region", "R2", "[]", "CSV", False, None),
+                                 (2, "B2", "b2@x", "C", "R", "collection_report", "region", "R2", "[]", "CSV", True, None),
+                                 (4, "D", "d@x", "C", "R", "portfolio_summary", "region", "R1", None, "PDF", True, None)],
+                                schemas.RECIPIENT_CONFIG)
+    for _ in range(3):
+        req = spark.createDataFrame(_random_feed(rng, [1, 2, 4], 40, ts), schemas.RECIPIENT_REQUESTS)
+        merged = recipients.apply_requests(cfg, req)
+        missing = []
+        model = sequential_model([r.asDict() for r in cfg.collect()], [r.asDict() for r in req.collect()], missing)
+        assert sorted(_key(r.asDict()) for r in merged.table.collect()) == sorted(_key(r) for r in model)
+        assert sorted(r.request_seq for r in merged.not_found.collect()) == sorted(missing)
+
+
 def test_toggling_twice_changes_nothing(spark):
     root = data_dir("odd")
     cfg = spark.read.parquet(f"{root}/recipient_config.parquet")

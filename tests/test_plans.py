@@ -105,3 +105,18 @@ def test_ranking_broadcasts_its_offsets_instead_of_reshuffling(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_request_merge_pairs_no_rows_and_reads_only_needed_requests(spark):
+    from reportburst.operators import recipients
+    root = data_dir("sf0.01")
+    cfg = spark.read.parquet(f"{root}/recipient_config.parquet")
+    req = spark.read.parquet(f"{root}/recipient_requests.parquet")
+    merged = recipients.apply_requests(cfg, req)
+    for df in (merged.table, merged.not_found):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan
+        # nested-loop joins only attach a one-row aggregate (the bulk flag), broadcast as is
+        assert plan.count("BroadcastNestedLoopJoin") <= plan.count("IdentityBroadcastMode")
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "request_seq" in line]
+        assert scans and all("(action#" in s and "DataFilters" in s for s in scans)

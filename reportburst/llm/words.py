@@ -34,11 +34,17 @@ NOT_ALPHANUMERIC = _separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B,
 
 
 class Words(NamedTuple):
-    """``hashes[bounds[i]:bounds[i + 1]]`` are the words of text ``first + i``, in order."""
+    """``hashes[bounds[i]:bounds[i + 1]]`` are the words of text ``first + i``, in order.
+
+    Word ``j`` is ``data[starts[j]:ends[j]]``.
+    """
 
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,7 +92,8 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
 
 def _hash_slice(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, first: int) -> Words:
     if not len(data):
-        return Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+        none = np.zeros(0, np.int64)
+        return Words(first, none.view(np.uint64), np.zeros(len(offsets), np.int64), data, none, none)
     inside = np.concatenate([~separators[data], [False]])
     change = np.concatenate([[inside[0]], inside[1:] != inside[:-1]])
     cuts = offsets[1:-1]
@@ -99,7 +106,7 @@ def _hash_slice(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, f
     np.cumsum(_byte_values()[data] * powers(BASE, n)[:len(data)], out=sums[1:])
     inverse = powers(pow(BASE, -1, 1 << 64), n)
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(first, hashes, np.searchsorted(starts, offsets))
+    return Words(first, hashes, np.searchsorted(starts, offsets), data, starts, ends)
 
 
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:

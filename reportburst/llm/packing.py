@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportburst.llm.numbering import number_within
 from reportburst.llm.storage import read_table, stored
 from reportburst.llm.tokens import text_encoder, tokenizer_definition
 
@@ -161,13 +162,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most `capacity` rows
         histogram[length] = n
-    groups = max(1, int(histogram.sum()) // RANK_ROWS)
-    keyed = pieces.withColumn("g", F.pmod(F.xxhash64("id", "piece", "start"), F.lit(groups)))
-    before = keyed.groupBy("length", "g").count().withColumn(
-        "before", F.sum("count").over(Window.partitionBy("length").orderBy("g")) - F.col("count")).drop("count")
-    own = F.row_number().over(Window.partitionBy("length", "g").orderBy("id", "piece")) - 1
-    ranked = keyed.withColumn("own", own).join(before, ["length", "g"]).select(
-        "id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("own")).alias("rank"))
+    ranked = number_within(pieces, ["length"], ["id", "piece", "start"], int(histogram.sum()) // RANK_ROWS).select(
+        "id", "piece", "start", "length", "ids_crc32", "rank")
     return ranked.mapInArrow(_hand_out(_places(packing_plan(histogram))), "id long, piece int, start long, length long, "
                              "ids_crc32 long, sequence_id long, offset long")
 

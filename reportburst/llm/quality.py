@@ -24,16 +24,15 @@ CORE = 0.75          # share of a group's texts that its estimate rests on
 STEPS = 4
 SPREAD = 0.3         # added to every feature's standard deviation, so that constant ones don't reject small changes
 MEDIAN_CHI2 = 4.351  # of five squared standard normal variables
-FAR_CHI2 = 60.0      # texts beyond are rejected
+FAR_CHI2 = 40.0      # texts beyond are rejected
 SMALL_GROUP = 100    # texts; the groups of a language with fewer share one estimate
 FEATURES = ["x0", "x1", "x2", "x3", "x4"]
 
 
-def _repeat_words() -> Column:
-    """Words inside any five-word window that the text has twice or more."""
-    hashes = F.expr(f"""if(n_words < {WINDOW}, cast(array() as array<bigint>), slice(transform(words, (w, i) -> xxhash64(
+def _window_hashes() -> Column:
+    """A hash of the five words from each position on."""
+    return F.expr(f"""if(n_words < {WINDOW}, cast(array() as array<bigint>), slice(transform(words, (w, i) -> xxhash64(
         w, {', '.join(f'get(words, i + {k})' for k in range(1, WINDOW))})), 1, greatest(n_words - {WINDOW - 1}, 0)))""")
-    return hashes
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -49,7 +48,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counted = counted.withColumns({
         "n_words": F.when(F.col("word_chars") > 0, F.size("words")).otherwise(0),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")}).drop("lines")
-    hashed = counted.withColumn("windows", _repeat_words()).drop("words")
+    hashed = counted.withColumn("windows", _window_hashes()).drop("words")
     # Only texts with a repeated window need their places: sort windows with their places, keep those equal to a
     # neighbour, and add up how many words each covers before the next one starts.
     places = F.expr("""if(size(array_distinct(windows)) = size(windows), cast(array() as array<struct<h:bigint,i:int>>),
@@ -64,10 +63,10 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def _features() -> dict[str, Column]:
     """Statistics on scales where good texts of a source lie in one cloud."""
-    def share(part: str, whole: str) -> Column:
-        return F.log1p(100 * F.col(part) / F.greatest(F.col(whole), F.lit(1)))
+    def share(part: str, whole: str, times: int) -> Column:
+        return F.log1p(times * F.col(part) / F.greatest(F.col(whole), F.lit(1)))
     values = [F.log1p("n_words"), F.log1p(F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1))),
-              share("n_symbols", "word_chars"), share("n_dup_lines", "n_words"), share("n_repeat_words", "n_words")]
+              share("n_symbols", "word_chars", 100), share("n_dup_lines", "n_words", 10), share("n_repeat_words", "n_words", 10)]
     return dict(zip(FEATURES, values))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportburst.llm.storage import read_table, stored
+from reportburst.llm.storage import by_ids, read_table, stored
 from reportburst.llm.words import NOT_ALPHANUMERIC, gram_hashes, hash_words
 
 WINDOW = 13
@@ -175,7 +175,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated documents; columns stay, and rows without id are kept."""
     found = benchmark_matches(docs, benchmark, id_col, text_col).where("contaminated").select(id_col)
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+    return by_ids(docs, found, "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

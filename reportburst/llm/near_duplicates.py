@@ -5,11 +5,19 @@ Ordinary banding needs one fresh group of minhashes per table. Here two small co
 are computed and every pair (one group of each) keys a table: ``groups`` squared tables for only
 ``2 * groups * rows`` minhashes. Every link is confirmed on the full shingle sets.
 
-Steps: equal sets collapse into one representative; representatives meet in tables; within a table's
-bucket members are compared with a few leaders, never all with all. Members that this leaves in
-different components go on to the next pass with twice as many leaders, until every bucket is one
-component or each of its members has led, so no link between bucket members is lost. At a similarity
-of 0.8 two documents miss every table with a probability of about 0.0005, at 0.9 of about 3e-6.
+Steps:
+
+1. Equal sets collapse into one representative, and representatives meet in the tables' buckets.
+2. In each bucket the members are compared with one leader, never all with all.
+3. Two linked members either both differ much from the leader, or both resemble it somewhat (Jaccard distance
+   obeys the triangle inequality). Documents that resemble common leaders form crowds. Within a crowd the links
+   that joining to leaders missed are found with an inverted index over blocks of documents, in tasks of bounded
+   size, which return only links that join components.
+4. Members that differ much from their leader are compared with further leaders, four times as many in each pass,
+   if at least a quarter of their minhash groups agree.
+
+No pass drops a bucket's members, however many they are. At a similarity of 0.8 two documents miss every table, or
+have too few equal groups, with a probability of about 0.001; at 0.9 of about 3e-6.
 """
 
 from __future__ import annotations
@@ -22,12 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportburst.llm.components import connected_components
-from reportburst.llm.storage import read_table, stored
+from reportburst.llm.storage import by_ids, read_table, stored
 from reportburst.llm.words import WHITE_SPACE, gram_hashes, hash_words, mix
 
 GROUPS = 8  # minhash groups in each of the two collections
 ROWS = 2    # minhashes in a group
 SIMILARITY_PCT = 80
+BLOCK_SHINGLES = 2_000_000  # of a crowd in one block; a task holds two blocks
 
 
 def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -87,28 +96,69 @@ def _sets(k: int):
     return run
 
 
-def _linked(percent: int):
-    """Keep the pairs whose full sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-    return run
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The percentage of shared shingles, rounded down, of each pair of sets."""
+    for batch in batches:
+        alike = []
+        for x, y in zip(batch.column(2), batch.column(3)):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            both = np.sort(np.concatenate([x, y]), kind="stable")
+            shared = int((both[1:] == both[:-1]).sum())
+            alike.append(100 * shared // (len(x) + len(y) - shared))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(alike, pa.int32())], ["a", "b", "alike"])
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose shingle sets reach the similarity."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(needed, "id", "left_semi").mapInArrow(_sets(k), "id long, shingles binary")
-    sets = stored(sets, "shingle-sets")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, alike) for pairs of document ids."""
     full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    return full.select("a", "b", "x", "y").mapInArrow(_linked(percent), "a long, b long")
+    return full.select("a", "b", "x", "y").mapInArrow(_compare, "a long, b long, alike int")
+
+
+def _joining_links(percent: int):
+    """Links between the parts of a crowd, as many as join them."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, parts = table.column("id").to_numpy(), table.column("part").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        names, root, counts = np.unique(parts, return_inverse=True, return_counts=True)
+        a, b = [], []
+        for q in np.flatnonzero(root != counts.argmax()):
+            low, high = (np.searchsorted(shingles, sets[q], side) for side in ("left", "right"))
+            n = high - low
+            shared = np.bincount(owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+            linked = np.flatnonzero(100 * shared >= percent * (sizes + sizes[q] - shared))
+            for other in np.unique(root[linked]):
+                if other != root[q]:
+                    a.append(ids[q])
+                    b.append(ids[linked[root[linked] == other][0]])
+                    root[root == other] = root[q]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _crowd_links(crowds: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within crowds (node, component) between documents that no link has joined so far."""
+    members = crowds.select(F.col("node").alias("id"), F.col("component").alias("crowd")).join(
+        parts.select(F.col("node").alias("id"), F.col("component").alias("part")), "id", "left").withColumn(
+        "part", F.coalesce("part", "id"))
+    members = members.join(sets, "id")
+    split = members.groupBy("crowd").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("c"),
+        F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks")).where("low < high and c > 2")
+    in_blocks = members.join(split.select("crowd", "blocks"), "crowd").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+    # Each pair of blocks is one task; a single block is paired with itself.
+    paired = in_blocks.withColumn("other", F.explode(F.expr(
+        "if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1L), x -> x <> own))")))
+    return paired.select("crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "part",
+                         "shingles").groupBy("crowd", "i", "j").applyInArrow(_joining_links(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -133,35 +183,46 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("c"), F.min("id").alias("leader")).where("c > 1")
     members = stored(keyed.join(shared, "bucket"), "buckets")
 
-    similar_size = f"100 * least(n, leader_n) >= {similarity_pct} * greatest(n, leader_n)"
+    # Linked members are at most `reach` apart, so if one is within `near` of the leader, the other is within both.
+    reach = 100 - similarity_pct
+    near, related = 100 - 2 * reach, 100 - 3 * reach
     leaders = members.where("id = leader").select("bucket", "leader", F.col("n").alias("leader_n"))
-    pairs = members.where("id <> leader").drop("leader").join(leaders, "bucket").where(similar_size).select(
+    pairs = members.where("id <> leader").drop("leader").join(leaders, "bucket")
+    pairs = pairs.where(f"100 * least(n, leader_n) >= {max(related, 1)} * greatest(n, leader_n)").select(
         F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_confirm(pairs, texts, shingle_words, similarity_pct), "links")
+    pairs = stored(pairs, "pairs")
+    shingles = by_ids(texts, _ids(pairs))
+    shingles = stored(shingles.mapInArrow(_sets(shingle_words), "id long, shingles binary"), "shingle-sets")
+    compared = stored(_compared(pairs, shingles), "compared")
+    links = compared.where(f"alike >= {similarity_pct}").select("a", "b")
+    crowds = stored(connected_components(compared.where(f"alike >= {max(related, 1)}").select("a", "b")), "crowds")
     parts = stored(connected_components(links), "components")
-
-    # Buckets that their first leader did not settle: go on with the members that have not led yet.
-    open_rows = members.where("c > 2 and id <> leader").select("bucket", "id", "n")
+    links = links.union(stored(_crowd_links(crowds, parts, shingles, similarity_pct), "links"))
+
+    # Members unlike their first leader: compare those of different crowds with further leaders.
+    close = compared.where(f"alike >= {near}").select(F.col("a").alias("leader"), F.col("b").alias("id"))
+    rest = members.where("c > 2 and id <> leader").join(close, ["leader", "id"], "left_anti").join(
+        crowds.select(F.col("node").alias("id"), F.col("component").alias("crowd")), "id", "left").select(
+        "bucket", "id", "n", F.coalesce("crowd", "id").alias("crowd"))
+    rest = rest.join(signed.select("id", F.concat("left_keys", "right_keys").alias("sketch")), "id")
     width = 1
     while True:
-        labelled = open_rows.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "part", F.coalesce("component", "id")).drop("component")
-        split = labelled.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
-            "low < high").select("bucket")
+        split = rest.groupBy("bucket").agg(F.min("crowd").alias("low"), F.max("crowd").alias("high")).where("low < high")
         in_order = Window.partitionBy("bucket").orderBy("id")
-        ranked = stored(labelled.join(split, "bucket", "left_semi").withColumn("r", F.row_number().over(in_order)), "open")
+        ranked = stored(rest.join(split, "bucket", "left_semi").withColumn("r", F.row_number().over(in_order)), "open")
         if ranked.isEmpty():
             break
-        width *= 2
-        lead = ranked.where(f"r <= {width}").select("bucket", F.col("id").alias("leader"), F.col("n").alias("leader_n"),
-                                                     F.col("part").alias("leader_part"), F.col("r").alias("leader_r"))
-        pairs = ranked.join(lead, "bucket").where("r > leader_r and part <> leader_part").where(similar_size).select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        more = stored(_confirm(pairs, texts, shingle_words, similarity_pct), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            parts = stored(connected_components(links), "components")
-        open_rows = ranked.where(f"r > {width}").select("bucket", "id", "n")
+        width *= 4
+        lead = ranked.where(f"r <= {width}").select("bucket", *(F.col(c).alias(f"leader_{c}") for c in ("id", "n", "crowd", "r", "sketch")))
+        pairs = ranked.join(lead, "bucket").where(f"""r > leader_r and crowd <> leader_crowd
+            and 100 * least(n, leader_n) >= {similarity_pct} * greatest(n, leader_n)
+            and size(filter(zip_with(sketch, leader_sketch, (x, y) -> x = y), x -> x)) >= {groups // 2}""")
+        needed = stored(pairs.select(F.col("leader_id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+        more = by_ids(texts, _ids(needed)).mapInArrow(_sets(shingle_words), "id long, shingles binary")
+        links = links.union(stored(_compared(needed, stored(more, "shingle-sets")).where(
+            f"alike >= {similarity_pct}").select("a", "b"), "links"))
+        rest = ranked.where(f"r > {width}").drop("r")
+    parts = stored(connected_components(links), "components")
 
     found = sets.join(parts.withColumnRenamed("node", "rep"), "rep", "left").select(
         *same_set, F.coalesce("component", "rep").alias("component"))
@@ -174,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each near-duplicate group; columns stay."""
     groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    return docs.join(groups.where("kept").select(id_col), id_col, "left_semi").select(docs.columns)
+    return by_ids(docs, groups.where("not kept").select(id_col), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reportburst.llm.storage import read_table, stored
+from reportburst.llm.storage import by_ids, read_table, stored
 from reportburst.llm.words import WHITE_SPACE, gram_hashes, hash_words
 
 MIN_WORDS = 50
@@ -111,7 +111,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     suffixes = texts.mapInArrow(_sparse_suffixes(min_words, SEED_WORDS), "id long, at long, hash long")
     seeds = suffixes.repartitionByRange("hash", "id", "at").sortWithinPartitions("hash", "id", "at").mapInArrow(
         _equal_neighbours, "id long, at long")
-    stretches = texts.join(seeds.groupBy("id").agg(F.collect_list("at").alias("seeds")), "id").mapInArrow(
+    places = stored(seeds.groupBy("id").agg(F.collect_list("at").alias("seeds")), "seeds")
+    stretches = by_ids(texts, places.select("id")).join(places, "id").mapInArrow(
         _stretches(min_words, SEED_WORDS), "id long, at long, hash long")
     stretches = stored(stretches, "stretches")
     shared = stretches.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")

@@ -7,6 +7,7 @@ Parquet under ``spark.checkpoint.dir`` and reread, which also cuts its lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reportburst.session import fresh_dir
 
@@ -20,3 +21,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+BROADCAST_IDS = 1_000_000  # 64-bit ids, about 32 MB as a hash table
+
+
+def by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose id is ("left_semi") or isn't ("left_anti") among ``ids``, a table of one column of that name.
+
+    The ids are stored and counted. Up to ``BROADCAST_IDS`` are sent to every task, so that texts needn't be shuffled;
+    more are joined in the usual way.
+    """
+    known = stored(ids.distinct(), "ids")
+    few = known.count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(known) if few else known, ids.columns[0], how).select(rows.columns)

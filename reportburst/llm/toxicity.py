@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportburst.llm.storage import read_table
+from reportburst.llm.storage import by_ids, read_table
 from reportburst.llm.words import BASE, NOT_ALPHANUMERIC, Words, hash_words, mix
 
 EXAMPLES = 8_000
@@ -204,7 +204,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """``docs`` without those that score ``THRESHOLD`` or more; columns stay, and rows without id are kept."""
     index = fit_examples(docs, labels.where(~held_out(id_col)), "toxic", id_col, text_col)
     toxic = toxicity_scores(docs, index, id_col, text_col).where(F.col("score") >= THRESHOLD).select(id_col)
-    return docs.join(toxic, id_col, "left_anti").select(docs.columns)
+    return by_ids(docs, toxic, "left_anti")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

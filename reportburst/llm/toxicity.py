@@ -83,8 +83,17 @@ class ExampleIndex:
         weight *= self.idf[term]
         length = np.sqrt(np.bincount(example, weight ** 2, n))
         weight /= length[example]
+        # Examples with the same heaviest term lie together, so that few blocks can hold a query's nearest.
+        heaviest = np.full(n, len(chosen))
+        by_weight = np.argsort(weight, kind="stable")
+        heaviest[example[by_weight]] = term[by_weight]
+        order = np.argsort(heaviest, kind="stable")
+        self.ids, self.labels, length = self.ids[order], self.labels[order], length[order]
+        example = np.argsort(order)[example]
+        order = np.lexsort((example, term))
+        term, example, weight = term[order], example[order], weight[order]
         self.blocks = -(-n // BLOCK)
-        cell = term * self.blocks + example // BLOCK  # sorted, as pairs are
+        cell = term * self.blocks + example // BLOCK
         self.cell_at = np.searchsorted(cell, np.arange(len(chosen) * self.blocks + 1))
         self.example, self.weight = example, weight
         self.most = np.zeros(len(chosen) * self.blocks)
@@ -116,12 +125,12 @@ class ExampleIndex:
         """The most similar examples and their cosines, for a query of unit length."""
         reach = weights @ self.most[terms]
         order = np.argsort(-reach, kind="stable")
-        best, score, done = np.zeros(0, np.int64), np.zeros(0), 0
+        best, score, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
         while done < len(order) and reach[order[done]] > 0:
             if len(score) == NEIGHBOURS and reach[order[done]] <= score[-1]:
                 break
-            blocks = order[done:done + 4]
-            done += 4
+            blocks = order[done:done + step]
+            done, step = done + step, 2 * step
             cells = terms[:, None] * self.blocks + blocks
             low, n = self.cell_at[cells].reshape(-1), (self.cell_at[cells + 1] - self.cell_at[cells]).reshape(-1)
             at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())

@@ -71,12 +71,6 @@ def delivery_id(recipient_id: Column, stamps: RunStamps) -> Column:
     return F.concat(F.lit(f"DEL-{stamps.second}-"), recipient_id.cast("string"))
 
 
-def payload_size(html: Column, csv: Column, xlsx: Column) -> Column:
-    """HTML and CSV characters plus XLSX bytes, absent parts counting 0."""
-    return (F.coalesce(F.length(html), F.lit(0)) + F.coalesce(F.length(csv), F.lit(0))
-            + F.coalesce(F.octet_length(xlsx), F.lit(0))).cast("int")
-
-
 def error_text(message: Column) -> Column:
     """First 500 characters (code points) of an error message."""
     return F.substring(message, 1, 500)

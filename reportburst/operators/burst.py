@@ -189,16 +189,18 @@ def _elements(filters: Column) -> Column:
 
 
 def filters_status(filters: Column) -> Column:
-    """'empty' for NULL, blank or '[]'-like lists; 'malformed' for bad JSON, a non-array or any
-    element that is not an object; otherwise 'ok'."""
-    is_array = F.json_array_length(filters).isNotNull()
-    elems = _elements(filters)
-    all_objects = F.forall(elems, lambda e: e.isNotNull() & F.json_object_keys(e).isNotNull())
-    return (F.when(filters.isNull() | (F.trim(filters) == ""), F.lit("empty"))
-            .when(~is_array, F.lit("malformed"))
+    """'empty' for NULL, '' or an array without elements; 'malformed' for text that isn't exactly one JSON array
+    of objects; otherwise 'ok'."""
+    # JSON functions ignore what follows a complete value, but not inside an array.
+    alone = F.try_parse_json(F.concat(F.lit("["), filters, F.lit("]")))
+    one = F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    kind = F.schema_of_variant(alone)
+    no_nulls = F.forall(_elements(filters), lambda e: e.isNotNull())
+    return (F.when(filters.isNull() | (filters == ""), F.lit("empty"))
+            .when(alone.isNull() | ~one | ~kind.startswith("ARRAY<ARRAY<"), F.lit("malformed"))
             .when(F.json_array_length(filters) == 0, F.lit("empty"))
-            .when(elems.isNull() | ~all_objects, F.lit("malformed"))
-            .otherwise(F.lit("ok")))
+            .when(kind.startswith("ARRAY<ARRAY<OBJECT<") & no_nulls, F.lit("ok"))
+            .otherwise(F.lit("malformed")))
 
 
 def parse_filters(filters: Column) -> Column:
@@ -256,8 +258,10 @@ def burst_by_filters(config: DataFrame, sources: dict[str, DataFrame],
                   .when(F.col("dtype") == "bigint", value.try_cast("bigint").isNotNull())
                   .when(F.col("dtype") == "double", value.try_cast("double").isNotNull())
                   .otherwise(F.lit(False)))
+    typed_value = F.coalesce(*[F.when(F.col("dtype") == t, value.try_cast(t).cast("string")) for t in ("int", "bigint", "double")],
+                             value)
     per_cond = typed.select(
-        "_rid", "_i", "column", "value", "dtype",
+        "_rid", "_i", "column", "value", "dtype", typed_value.alias("typed_value"),
         F.when(F.col("operator").isNull() | (F.col("operator") != "="), F.lit(2))
          .when(F.col("dtype").isNull(), F.lit(3))
          .when(~cast_ok, F.lit(4)).alias("_reason_rank"))
@@ -287,13 +291,12 @@ def burst_by_filters(config: DataFrame, sources: dict[str, DataFrame],
         members = accepted.where((F.col("report_type") == report_type)
                                  & (F.col("_colset") == F.array(*[F.lit(c) for c in cols]))
                                  & (F.col("_has_null") == 0)).select("_rid")
-        wanted = conds_ok.join(members, "_rid", "left_semi").groupBy("_rid").agg(
-            F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("_m"))
-        # Conditions naming the same column twice must agree; otherwise nothing matches.
-        dup = conds_ok.join(members, "_rid", "left_semi").groupBy("_rid", "column") \
-            .agg(F.countDistinct("value").alias("_nv")).groupBy("_rid").agg(F.max("_nv").alias("_nv"))
-        want = wanted.join(dup, "_rid").where(F.col("_nv") == 1).select(
-            "_rid", *[F.col("_m")[c].alias(f"_k{i}") for i, c in enumerate(cols)])
+        # Conditions naming the same column twice must agree as values of its type; otherwise nothing matches.
+        value_of = [F.when(F.col("column") == c, F.col("typed_value")) for c in cols]
+        want = conds_ok.join(members, "_rid", "left_semi").groupBy("_rid").agg(
+            *[F.min(v).alias(f"_k{i}") for i, v in enumerate(value_of)], *[F.max(v).alias(f"_h{i}") for i, v in enumerate(value_of)])
+        want = want.where(reduce(lambda a, b: a & b, [F.col(f"_k{i}") == F.col(f"_h{i}") for i in range(len(cols))])).select(
+            "_rid", *[f"_k{i}" for i in range(len(cols))])
         dtypes = dict((f.name, f.dataType) for f in src.schema.fields)
         counts = src.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]) \
             .agg(F.count(F.lit(1)).alias("matched_rows"))

@@ -7,7 +7,10 @@ range-partitions on ``(group, order)``: a hot group is spread over many partitio
 locally. It then counts rows per (partition, group), turns those counts into offsets with a
 prefix sum over the small count table, and adds each row's offset inside its partition.
 
-Cost: one sampling pass and one range shuffle of the input, plus an aggregate and a join whose
+The sorted rows are written once to the cluster's shared folder with their partition and row numbers, and both the
+counts and the result are read from there. Computed twice, Spark could draw other partition boundaries.
+
+Cost: one sampling pass, one range shuffle and one write of the input, plus an aggregate and a join whose
 small side holds at most (partitions + groups) rows. That side is broadcast when the number of
 groups is proven small (no groups, a bound the caller proved, or a distinct count of the group
 columns alone, which reads only those columns); otherwise the join shuffles.
@@ -20,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportburst.session import shuffle_partitions
+from reportburst.session import fresh_dir, shuffle_partitions
 
 _PART, _ROW, _FIRST, _BEFORE, _N = "_rb_part", "_rb_row", "_rb_first", "_rb_before", "_rb_n"
 
@@ -49,11 +52,11 @@ def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str
     n = num_partitions or shuffle_partitions(spark)
     group = list(partition_by)
     keys = [F.col(c).asc_nulls_first() for c in group] + list(order)
-    # An explicit partition count keeps adaptive execution from coalescing these partitions, so
-    # both branches below see the same partition ids.
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_ROW, F.monotonically_increasing_id()))
+    path = fresh_dir(spark, "positions")
+    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+       .withColumn(_PART, F.spark_partition_id())
+       .withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path))
+    ranged = spark.read.parquet(path)
     renamed = [F.col(c).alias(f"_rb_g{i}") for i, c in enumerate(group)]
     gkeys = [f"_rb_g{i}" for i in range(len(group))]
     counts = ranged.groupBy(F.col(_PART).alias("_rb_p"), *renamed) \
@@ -66,6 +69,7 @@ def positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str
     pos = (F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST) + 1).alias(name)
     return joined.select(*df.columns, pos)
 
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], partition_by: Sequence[str],
           name: str = "position") -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order`` and number them 1..k.

@@ -35,14 +35,12 @@ HEAD_ROWS = 100
 
 @dataclass(frozen=True)
 class Theme:
-    """Branding of the HTML body; meant to be changed per deployment."""
+    """Name and colours of the HTML body; meant to be changed per deployment."""
 
-    brand: str = "Report Distribution"
-    dark: str = "#290A4A"
-    primary: str = "#8750E5"
-    header: str = "#4F1D8D"
-    accent: str = "#C9B0EF"
-    stripe: str = "#F5F4F2"
+    sender: str = "Portfolio Reports"
+    ink: str = "#1d2b2a"
+    tint: str = "#0f766e"
+    soft: str = "#eef6f4"
 
 
 def assemble(lines: DataFrame, group: list[str], pos: str, text: str, out: str = "doc",
@@ -76,8 +74,7 @@ def kpi_entries(spec: ReportSpec, kpis: DataFrame) -> DataFrame:
 
 
 def _card(label: str, value: Column) -> Column:
-    return F.concat(F.lit(f'<div class="kpi"><div class="kl">{label}</div><div class="kv">'),
-                    html_escape(value), F.lit("</div></div>"))
+    return F.concat(F.lit(f"<tr><th scope=row>{label}</th><td>"), html_escape(value), F.lit("</td></tr>"))
 
 
 def kpi_cards(spec: ReportSpec, kpis: DataFrame) -> Column:
@@ -86,7 +83,7 @@ def kpi_cards(spec: ReportSpec, kpis: DataFrame) -> Column:
 
 
 def empty_kpi_cards(spec: ReportSpec) -> str:
-    return "".join(f'<div class="kpi"><div class="kl">{title_text(k.key)}</div><div class="kv">{k.empty}</div></div>'
+    return "".join(f"<tr><th scope=row>{title_text(k.key)}</th><td>{k.empty}</td></tr>"
                    for k in spec.kpis)
 
 
@@ -98,7 +95,7 @@ def _row_html(spec: ReportSpec, rows: DataFrame) -> Column:
         text = format_cell(F.col(c), types[c], c)
         return html_escape(text) if isinstance(types[c], T.StringType) else text
     cells = [F.concat(F.lit("<td>"), cell(c), F.lit("</td>")) for c in spec.output_columns]
-    shade = F.when(F.col("position") % 2 == 0, F.lit('<tr class="s">')).otherwise(F.lit("<tr>"))
+    shade = F.when(F.col("position") % 2 == 0, F.lit('<tr class="even">')).otherwise(F.lit("<tr>"))
     return F.concat(shade, *cells, F.lit("</tr>"))
 
 
@@ -113,73 +110,54 @@ def slice_sections(spec: ReportSpec, source: DataFrame, k: int = HEAD_ROWS) -> D
     return cards.join(body, "_rb_key", "left")
 
 
-STYLE = (
-    "body{{font-family:Arial,Helvetica,sans-serif;max-width:960px;margin:0 auto;background:#fff}}"
-    ".top{{background:{dark};padding:28px 32px;color:#fff}}.brand{{font-size:26px;font-weight:700}}"
-    ".date{{float:right;color:{accent};font-size:13px}}.bar{{background:{primary};padding:20px 32px;color:#fff}}"
-    ".bar h1{{margin:0;font-size:22px;font-weight:500}}.bar p{{margin:6px 0 0;font-size:14px}}"
-    ".main{{padding:24px 32px}}.kpis{{display:flex;gap:12px;margin-bottom:28px;flex-wrap:wrap}}"
-    ".kpi{{flex:1;min-width:130px;background:{stripe};border-radius:8px;padding:16px;text-align:center;"
-    "border-top:4px solid {primary}}}.kl{{font-size:11px;color:#707070;text-transform:uppercase}}"
-    ".kv{{font-size:24px;font-weight:700;color:{header};margin-top:8px}}"
-    "table{{width:100%;border-collapse:collapse}}th{{padding:10px 14px;text-align:left;background:{header};"
-    "color:#fff;font-size:12px;text-transform:uppercase}}td{{padding:8px 14px;border-bottom:1px solid #e8e6e3;"
-    "font-size:13px;color:#252525}}tr.s{{background:{stripe}}}.note{{color:#707070;font-size:12px}}"
-    ".foot{{background:{dark};padding:24px 32px;margin-top:16px;color:{accent};font-size:12px}}")
+# Plain enough for mail programs: two tables in one column, key figures first.
+STYLE = """
+body {{ font: 15px/1.5 Georgia, serif; color: {ink}; margin: 2em auto; max-width: 60em }}
+h1 {{ font-size: 1.6em; border-left: .3em solid {tint}; padding-left: .5em }}
+table {{ border-spacing: 0; margin: 1.5em 0 }}
+th, td {{ padding: .3em .9em; text-align: left; vertical-align: top }}
+.figures td {{ font-weight: bold; color: {tint} }}
+.rows thead th {{ border-bottom: 2px solid {tint} }}
+.even {{ background: {soft} }}
+footer {{ border-top: 1px solid {tint}; font-size: .85em }}
+"""
 
 
 def body_html(spec: ReportSpec, k: int = HEAD_ROWS) -> Column:
     """Slice part of the HTML document (KPI cards and the first ``k`` rows), over slice sections."""
     header_cells = "".join(f"<th>{title_text(c)}</th>" for c in spec.output_columns)
-    return F.concat(F.lit('<div class="kpis">'), F.coalesce(F.col("kpi_html"), F.lit(empty_kpi_cards(spec))),
-                    F.lit(f"</div><table><thead><tr>{header_cells}</tr></thead><tbody>"),
+    return F.concat(F.lit('<table class="figures">'), F.coalesce(F.col("kpi_html"), F.lit(empty_kpi_cards(spec))),
+                    F.lit(f"</table><table class=rows><thead><tr>{header_cells}</tr></thead><tbody>"),
                     F.coalesce(F.col("rows_html"), F.lit("")), F.lit("</tbody></table>"))
 
 
 def empty_body(spec: ReportSpec) -> str:
     """Slice part of the HTML document for a slice with no rows."""
     header_cells = "".join(f"<th>{title_text(c)}</th>" for c in spec.output_columns)
-    return (f'<div class="kpis">{empty_kpi_cards(spec)}</div><table><thead><tr>{header_cells}</tr></thead>'
+    return (f'<table class="figures">{empty_kpi_cards(spec)}</table><table class=rows><thead><tr>{header_cells}</tr></thead>'
             "<tbody></tbody></table>")
 
 
-def envelope(rows: Column, stamps: RunStamps, theme: Theme = Theme(), k: int = HEAD_ROWS,
-             exported: Column | None = None, export_dir: str | None = None) -> tuple[Column, Column]:
+def envelope(rows: Column, stamps: RunStamps, theme: Theme = Theme(), k: int = HEAD_ROWS) -> tuple[Column, Column]:
     """Recipient parts of the HTML document: ``(head, tail)`` around the slice body.
 
     Needs the recipient columns and ``rows``, the slice's full row count, for the truncation note.
-    When ``exported`` is true the slice was written as a file under ``export_dir`` instead of
-    being attached, and the note says where.
     """
     def esc(name: str) -> Column:
         return html_escape(F.coalesce(F.col(name).cast("string"), F.lit("-")))
 
-    style = STYLE.format(**theme.__dict__)
     n = F.coalesce(rows, F.lit(0))
-    attached = F.col("format").isin("CSV", "Excel")
-    where = F.lit("")
-    if exported is not None:
-        where = F.when(attached & exported, F.concat(
-            F.lit(f" Full dataset exported to {export_dir}/report_type="), html_escape(F.col("report_type")),
-            F.lit("/region="), html_escape(F.col("filter_value")), F.lit(".")))
-        attached = attached & ~exported
-    shown = F.when(n > k, F.concat(
-        F.lit(f"Showing {k} of "), F.format_number(n, 0), F.lit(" rows."),
-        F.when(attached, F.concat(F.lit(" Full dataset attached as "), F.col("format"), F.lit("."))).otherwise(F.lit(""))))
-    text = F.concat(F.coalesce(shown, F.lit("")), F.coalesce(where, F.lit("")))
-    note = F.when(text != "", F.concat(F.lit('<p class="note">'), F.ltrim(text), F.lit("</p>"))).otherwise(F.lit(""))
+    attached = F.when(F.col("format").isin("CSV", "Excel"), F.lit(" The attached file has them all.")).otherwise(F.lit(""))
+    note = F.when(n > k, F.concat(F.lit(f"<p>These are the first {k} of "), F.format_number(n, 0), F.lit(" rows."), attached,
+                                  F.lit("</p>"))).otherwise(F.lit(""))
     head = F.concat(
-        F.lit(f'<!DOCTYPE html><html><head><meta charset="utf-8"><style>{style}</style></head><body>'
-              f'<div class="top"><span class="brand">{theme.brand}</span>'
-              f'<span class="date">{stamps.long_date}</span></div><div class="bar"><h1>'),
-        html_escape(title_label(F.col("report_type"))),
-        F.lit("</h1><p>Prepared for <strong>"), esc("recipient_name"), F.lit("</strong> ("), esc("company"),
-        F.lit(") &bull; Region: <strong>"), esc("filter_value"), F.lit('</strong></p></div><div class="main">'))
+        F.lit(f'<!DOCTYPE html><html><head><meta charset="utf-8"><style>{STYLE.format(**theme.__dict__)}</style></head><body><h1>'),
+        html_escape(title_label(F.col("report_type"))), F.lit(": "), esc("filter_value"),
+        F.lit(f"</h1><p>{stamps.long_date}, for "), esc("recipient_name"), F.lit(", "), esc("company"), F.lit("</p>"))
     tail = F.concat(
-        note, F.lit(f'</div><div class="foot"><p><strong>{theme.brand}</strong></p><p>Report ID: '), esc("recipient_id"),
-        F.lit(" &bull; Filter: "), esc("filter_column"), F.lit("="), esc("filter_value"),
-        F.lit("</p><p>To change your filters, delivery format, or unsubscribe, contact your report administrator."
-              "</p></div></body></html>"))
+        note, F.lit(f"<footer><p>{theme.sender} sends you this report for subscription "), esc("recipient_id"),
+        F.lit(", which selects "), esc("filter_column"), F.lit(" "), esc("filter_value"),
+        F.lit(". Whoever maintains the subscriptions can change or end it.</p></footer></body></html>"))
     return head, tail
 
 

@@ -95,13 +95,6 @@ COLLECTION = ReportSpec(
 BUILT_IN = {PORTFOLIO.name: PORTFOLIO, COLLECTION.name: COLLECTION}
 
 
-def registry_frame(spark, registry: dict[str, ReportSpec]) -> DataFrame:
-    """The registry as a small DataFrame ``(report_type, source_table)``; its size is the number of
-    declared report types, so it is safe to broadcast."""
-    return spark.createDataFrame([(k, v.source) for k, v in registry.items()],
-                                 "report_type string, source_table string")
-
-
 def unknown_type_message(report_type: Column, registry: dict[str, ReportSpec]) -> Column:
     """"Unknown report type: '<type>'. Available: [...]" cut to 500 characters."""
     available = "[" + ", ".join(f"'{k}'" for k in registry) + "]"

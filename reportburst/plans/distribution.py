@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions.stamps import RunStamps, attachment_name, delivery_id, subject_line
-from reportburst.operators import exports, render
+from reportburst.operators import render
 from reportburst.operators.burst import active
 from reportburst.operators.delivery import DISPATCH_SCHEMA, AcceptAll, Sender, build_messages, dispatch, gate
 from reportburst.operators.reports import BUILT_IN, ReportSpec, unknown_type_message
@@ -28,6 +28,7 @@ from reportburst.sources import tables as tbl
 from reportburst.sources.schemas import columns
 
 DONE = ("SUCCESS", "DRY_RUN")
+SHEET_ROWS = 1_048_575  # of an Excel sheet, below its header
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,6 @@ class RunConfig:
     allow_list: tuple[str, ...] = ()
     sender_address: str = "reports@example.com"
     theme: render.Theme = field(default_factory=render.Theme)
-    # Slices above this many rows are written as CSV files under the run folder instead of being
-    # attached: an attachment is one value, and one value must fit in a task and in a message.
-    max_inline_rows: int = 1_000_000
 
     @property
     def stamps(self) -> RunStamps:
@@ -67,13 +65,12 @@ def _by_type(registry: dict[str, ReportSpec], value) -> Column:
 
 
 def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
-                    registry: dict[str, ReportSpec] = BUILT_IN, max_inline_rows: int = 1_000_000) -> DataFrame:
+                    registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
     """One row per slice the recipients need: ``(report_type, slice_key, body_html, row_count, csv,
-    xlsx, exported)`` plus the documents' lengths, so sizing a run reads only small columns.
+    xlsx)`` plus the documents' lengths, so sizing a run reads only small columns.
 
-    CSV and XLSX are built only for slices with a subscriber in that format and at most
-    ``max_inline_rows`` rows. Larger slices are flagged ``exported``; :func:`export_oversized`
-    writes them as files. Documents are stored once per slice, however many recipients share it.
+    CSV and XLSX are built only for slices with a subscriber in that format, and XLSX only where a sheet can hold
+    the slice. Documents are stored once per slice, however many recipients share it.
     """
     base = recipients.select(*STAGED)
     parts = []
@@ -85,59 +82,40 @@ def slice_documents(recipients: DataFrame, sources: dict[str, DataFrame],
         bodies = keys.join(render.slice_sections(spec, src), "_rb_key", "left").select(
             "_rb_key", render.body_html(spec).alias("body_html"),
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-        # row counts alone (a partial aggregate over the key column) decide attach or export,
-        # so neither branch re-renders the bodies
+        # row counts alone (a partial aggregate over the key column), so that bodies aren't rendered twice
         sizes = keys.join(src.groupBy(F.col(spec.key).alias("_rb_key")).agg(F.count(F.lit(1)).alias("row_count")),
                           "_rb_key").select(F.col("_rb_key").alias("filter_value"), "row_count")
         wanted = mine.where((F.col("filter_value") != "") & F.col("format").isin("CSV", "Excel"))
-        inline = wanted.join(sizes.where(F.col("row_count") <= max_inline_rows).select("filter_value"),
-                             "filter_value", "left_semi")
-        attachments = render.attachment_documents(spec, src, inline.where(F.col("format") == "CSV"),
-                                                  inline.where(F.col("format") == "Excel"))
+        sheets = wanted.where(F.col("format") == "Excel").join(
+            sizes.where(F.col("row_count") <= SHEET_ROWS).select("filter_value"), "filter_value", "left_semi")
+        attachments = render.attachment_documents(spec, src, wanted.where(F.col("format") == "CSV"), sheets)
         docs = bodies.join(attachments, "_rb_key", "left")
         parts.append(docs.select(F.lit(spec.name).alias("report_type"), F.col("_rb_key").alias("slice_key"),
                                  "body_html", "row_count", "csv", "xlsx",
-                                 (F.col("row_count") > max_inline_rows).alias("exported"),
                                  F.length("body_html").alias("body_chars"), F.length("csv").alias("csv_chars"),
                                  F.octet_length("xlsx").alias("xlsx_bytes")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def export_oversized(recipients: DataFrame, slices: DataFrame, sources: dict[str, DataFrame],
-                     export_dir: str, registry: dict[str, ReportSpec] = BUILT_IN) -> bool:
-    """Write every slice flagged ``exported`` that has a CSV or Excel subscriber as one CSV file
-    under ``export_dir``, line by line. ``slices`` is the written slice table, so finding out that
-    nothing is oversized is one scan of its small flag columns. Returns whether anything was written.
-    """
-    flagged = slices.where(F.col("exported")).select("report_type", F.col("slice_key").alias("filter_value"))
-    if flagged.agg(F.count(F.lit(1))).first()[0] == 0:
-        return False
-    wanted = recipients.where(F.col("format").isin("CSV", "Excel")).select("report_type", "filter_value") \
-        .join(flagged, ["report_type", "filter_value"], "left_semi")
-    lines = [exports.slice_file_lines(spec, sources[spec.source], wanted.where(F.col("report_type") == spec.name))
-             for spec in registry.values()]
-    exports.write_slice_files(reduce(DataFrame.unionByName, lines), export_dir)
-    return True
-
-
 def envelopes(recipients: DataFrame, slice_counts: DataFrame, cfg: RunConfig,
-              registry: dict[str, ReportSpec] = BUILT_IN, export_dir: str | None = None) -> DataFrame:
+              registry: dict[str, ReportSpec] = BUILT_IN) -> DataFrame:
     """Per recipient row: gate, ids, subject, attachment name, the recipient's HTML head and tail,
-    the slice row count, and for unknown report types the error. ``_row`` is a stable row key."""
+    the slice row count, and the error for unknown report types and slices that no sheet can hold. ``_row`` is a stable row key."""
     st = cfg.stamps
-    flag = F.col("exported") if "exported" in slice_counts.columns else F.lit(False)
-    counts = slice_counts.select(F.col("report_type").alias("_rt"), F.col("slice_key"), F.col("row_count").alias("_n"),
-                                 flag.alias("_exported"))
+    counts = slice_counts.select(F.col("report_type").alias("_rt"), F.col("slice_key"), F.col("row_count").alias("_n"))
     base = recipients.select(*STAGED)
     j = base.join(counts, (base["report_type"] == counts["_rt"]) & (base["filter_value"] == counts["slice_key"]), "left")
-    known = F.col("report_type").isin(list(registry))
-    n = F.when(known, F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    head, tail = render.envelope(n, st, cfg.theme, exported=F.coalesce(F.col("_exported"), F.lit(False)),
-                                 export_dir=export_dir)
+    rows = F.coalesce(F.col("_n"), F.lit(0))
+    error = F.when(~F.col("report_type").isin(list(registry)), unknown_type_message(F.col("report_type"), registry)).when(
+        (F.col("format") == "Excel") & (rows > SHEET_ROWS),
+        F.concat(F.lit(f"an Excel sheet holds {SHEET_ROWS} rows, the report has "), rows.cast("string")))
+    known = error.isNull()
+    n = F.when(known, rows).otherwise(F.lit(0)).cast("bigint")
+    head, tail = render.envelope(n, st, cfg.theme)
     g, reason = gate(F.col("email"), cfg.dry_run, cfg.allow_list)
     return j.select(
         F.monotonically_increasing_id().alias("_row"), *[base[c] for c in STAGED], n.alias("row_count"),
-        F.when(~known, unknown_type_message(F.col("report_type"), registry)).alias("error_message"),
+        error.alias("error_message"),
         delivery_id(F.col("recipient_id"), st).alias("delivery_id"),
         subject_line(F.col("report_type"), F.col("filter_value"), st).alias("subject"),
         attachment_name(F.col("report_type"), F.col("filter_value"), F.col("format"), st).alias("attachment_name"),
@@ -154,9 +132,8 @@ def documents(env: DataFrame, slices: DataFrame, registry: dict[str, ReportSpec]
     """Full documents for the given envelopes: ``html``, and ``csv`` or ``xlsx`` by format."""
     j = _slice_join(env, slices)
     body = F.coalesce(F.col("body_html"), _by_type(registry, render.empty_body))
-    inline = ~F.coalesce(F.col("exported"), F.lit(False))
-    csv = F.when((F.col("format") == "CSV") & inline, F.coalesce(F.col("csv"), _by_type(registry, render.csv_header)))
-    xlsx = F.when((F.col("format") == "Excel") & inline,
+    csv = F.when(F.col("format") == "CSV", F.coalesce(F.col("csv"), _by_type(registry, render.csv_header)))
+    xlsx = F.when(F.col("format") == "Excel",
                   F.coalesce(F.col("xlsx"), _by_type(registry, render.empty_workbook)))
     return j.select(*[env[c] for c in env.columns],
                     F.when(F.col("head_html").isNotNull(), F.concat("head_html", body, "tail_html")).alias("html"),
@@ -168,15 +145,14 @@ def payload_sizes(env: DataFrame, slices: DataFrame, registry: dict[str, ReportS
     """Per envelope: HTML characters, CSV characters and XLSX bytes, from lengths only, so no
     document is copied per recipient."""
     lengths = slices.select("report_type", "slice_key", F.col("body_chars").alias("_bl"),
-                            F.col("csv_chars").alias("_cl"), F.col("xlsx_bytes").alias("_xl"), "exported")
+                            F.col("csv_chars").alias("_cl"), F.col("xlsx_bytes").alias("_xl"))
     j = _slice_join(env, lengths)
     known = F.col("head_html").isNotNull()
-    inline = ~F.coalesce(F.col("exported"), F.lit(False))
     html = F.length("head_html") + F.coalesce(F.col("_bl"), F.length(_by_type(registry, render.empty_body))) \
         + F.length("tail_html")
-    csv = F.when((F.col("format") == "CSV") & inline,
+    csv = F.when(F.col("format") == "CSV",
                  F.coalesce(F.col("_cl"), F.length(_by_type(registry, render.csv_header))))
-    xlsx = F.when((F.col("format") == "Excel") & inline,
+    xlsx = F.when(F.col("format") == "Excel",
                   F.coalesce(F.col("_xl"), F.octet_length(_by_type(registry, render.empty_workbook))))
     return j.select(*[env[c] for c in env.columns], F.when(known, html).alias("html_chars"),
                     F.when(known, csv).alias("csv_chars"), F.when(known, xlsx).alias("xlsx_bytes"),
@@ -217,18 +193,16 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
     """Run one distribution for ``recipients`` (default: every active recipient).
 
     The outbox (``<work_dir>/outbox/slices`` and ``<work_dir>/outbox/envelopes``) is written before
-    any send, and slices too large to attach are written to ``<work_dir>/exports``; dispatch results are written once to ``<work_dir>/dispatch``; the audit rows are
-    appended to the day-partitioned log at ``log_root`` in one write.
+    any send; dispatch results are written once to ``<work_dir>/dispatch``; the audit rows are written to
+    ``<work_dir>/audit`` and appended from there to the day-partitioned log at ``log_root``, which may hold other runs.
     """
     sources = {spec.source: tbl.read_table(spark, t.namespace, spec.source) for spec in registry.values()}
     who = recipients if recipients is not None else active(t.recipient_config)
     outbox = f"{work_dir}/outbox"
-    exported = f"{work_dir}/exports"
-    slice_documents(who, sources, registry, cfg.max_inline_rows) \
+    slice_documents(who, sources, registry) \
         .write.mode("errorifexists").parquet(f"{outbox}/slices")
     slices = spark.read.parquet(f"{outbox}/slices")
-    export_oversized(who, slices, sources, exported, registry)
-    envelopes(who, slices.select("report_type", "slice_key", "row_count", "exported"), cfg, registry, exported) \
+    envelopes(who, slices.select("report_type", "slice_key", "row_count"), cfg, registry) \
         .write.mode("errorifexists").parquet(f"{outbox}/envelopes")
     env = spark.read.parquet(f"{outbox}/envelopes")
     if cfg.dry_run or not cfg.allow_list:
@@ -240,10 +214,10 @@ def run_distribution(spark: SparkSession, t: tbl.Tables, cfg: RunConfig, work_di
         dispatch(build_messages(live, cfg.sender_address), send or AcceptAll()) \
             .write.mode("errorifexists").parquet(dispatch_path)
         results = spark.read.parquet(dispatch_path)
-    batch = audit_batch(payload_sizes(env, slices, registry), results, cfg)
-    tbl.audit_append(batch, log_root)
-    written = tbl.read_audit_folder(spark, log_root).where(F.col("delivered_at") == cfg.stamps.ts) \
-        if _exists(spark, log_root) else tbl.conform(batch.limit(0), "delivery_audit_log")
+    batch = tbl.conform(audit_batch(payload_sizes(env, slices, registry), results, cfg), "delivery_audit_log")
+    batch.write.mode("errorifexists").parquet(f"{work_dir}/audit")
+    written = spark.read.parquet(f"{work_dir}/audit")
+    tbl.audit_append(written, log_root)
     run_summary(written).write.mode("errorifexists").parquet(f"{work_dir}/summary")
     return RunResult(audit=written.select(*columns("delivery_audit_log")),
                      summary=spark.read.parquet(f"{work_dir}/summary"), outbox_path=outbox)
@@ -255,8 +229,3 @@ def pending_recipients(config: DataFrame, log: DataFrame, cfg: RunConfig) -> Dat
         .select("delivery_id").distinct()
     act = active(config).withColumn("_did", delivery_id(F.col("recipient_id"), cfg.stamps))
     return act.join(ids, act["_did"] == ids["delivery_id"], "left_anti").drop("_did")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = tbl._fs(spark, path)
-    return bool(fs.exists(p))

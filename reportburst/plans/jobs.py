@@ -391,16 +391,17 @@ def delivery_gate(spark: SparkSession, namespace: str) -> DataFrame:
 
 def _outbox(t: tbl.Tables, cfg) -> tuple[DataFrame, DataFrame]:
     act = burst.active(t.recipient_config)
-    slices = distribution.slice_documents(act, _sources(t), max_inline_rows=cfg.max_inline_rows)
-    return distribution.envelopes(act, slices.select("report_type", "slice_key", "row_count", "exported"), cfg), slices
+    root = fresh_dir(act.sparkSession, "outbox")
+    distribution.slice_documents(act, _sources(t)).write.parquet(f"{root}/slices")
+    slices = act.sparkSession.read.parquet(f"{root}/slices")
+    return distribution.envelopes(act, slices.select("report_type", "slice_key", "row_count"), cfg), slices
 
 
 def build_messages(spark: SparkSession, namespace: str) -> DataFrame:
     t, cfg = _t(spark, namespace), _cfg(dry_run=False, allow_list=LIVE_LIST)
     env, slices = _outbox(t, cfg)
     live = distribution.documents(env.where(F.col("gate") == "SEND"), slices)
-    return delivery.build_messages(live, cfg.sender_address).join(
-        env.select("_row", "recipient_id"), "_row").select("recipient_id", "delivery_id", "message")
+    return delivery.build_messages(live, cfg.sender_address).select("recipient_id", "delivery_id", "message", "error")
 
 
 def payload_size(spark: SparkSession, namespace: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from email import message_from_bytes, policy
 import tempfile
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from reportburst.operators import burst
+from reportburst.operators import burst, delivery
 from reportburst.plans import distribution, jobs
 from reportburst.sources import tables as tbl
 from tests.conftest import data_dir
@@ -101,25 +102,38 @@ def test_active_recipient_helpers_agree(spark):
     assert burst.active(cfg).count() == cfg.where("is_active").count()
 
 
-def test_oversized_slices_are_exported_whole_instead_of_attached(spark):
-    root = data_dir("odd")
-    t = tbl.Tables(spark, root)
-    cfg = distribution.RunConfig(datetime(2027, 1, 4, 7), max_inline_rows=50)
-    work = _fresh()
-    res = distribution.run_distribution(spark, t, cfg, f"{work}/w", f"{work}/log")
-    slices = spark.read.parquet(f"{work}/w/outbox/slices")
-    big = {(r.report_type, r.slice_key): r.row_count for r in slices.where("exported").collect()}
-    assert big and all(n > 50 for n in big.values())
-    assert slices.where("exported AND (csv IS NOT NULL OR xlsx IS NOT NULL)").count() == 0
-    from reportburst.operators import exports
-    written = {(r.report_type, r.region): r.data_rows
-               for r in exports.read_slice_file_counts(spark, f"{work}/w/exports").collect()}
-    cfgs = spark.read.parquet(f"{root}/recipient_config.parquet").where("is_active AND format IN ('CSV', 'Excel')")
-    needed = {(r.report_type, r.filter_value) for r in cfgs.collect()}
-    assert written == {k: n for k, n in big.items() if k in needed}
-    env = spark.read.parquet(f"{work}/w/outbox/envelopes")
-    notes = env.join(slices.where("exported").select(F.col("report_type").alias("rt"), "slice_key"),
-                     (env.report_type == F.col("rt")) & (env.filter_value == F.col("slice_key"))) \
-        .where("format IN ('CSV', 'Excel')").collect()
-    assert notes and all("Full dataset exported to" in r.tail_html for r in notes)
-    assert res.audit.count() == spark.read.parquet(f"{root}/recipient_config.parquet").where("is_active").count()
+class Keep:
+    """A sender that writes each message under its key."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, message, key):
+        with open(f"{self.folder}/{key.replace('/', '_')}", "xb") as f:
+            f.write(message)
+
+
+def test_one_bad_header_fails_alone_and_shared_ids_are_both_sent(spark, tmp_path):
+    # invented messages; the second subject tries to add a header
+    rows = [(1, 7, "DEL-7", "a@example.com", "Good", "<p>ü</p>", "x,y\r\n", None, "r.csv"),
+            (2, 8, "DEL-8", "a@example.com", "Bad\nX-Evil: 1", "<p></p>", None, None, None),
+            (3, 7, "DEL-7", "b@example.com", "Good too", "<p></p>", None, bytearray(b"PK"), "r.xlsx")]
+    live = spark.createDataFrame(rows, "_row long, recipient_id long, delivery_id string, email string, subject string, "
+                                       "html string, csv string, xlsx binary, attachment_name string")
+    sent = delivery.dispatch(delivery.build_messages(live, "reports@example.com"), Keep(str(tmp_path))).collect()
+    assert {r["_row"]: r.sent for r in sent} == {1: True, 2: False, 3: True}
+    assert len(list(tmp_path.iterdir())) == 2
+    mail = message_from_bytes((tmp_path / "DEL-7_1").read_bytes(), policy=policy.default)
+    body, file = mail.iter_parts()
+    assert (mail["From"], mail["To"], mail["Subject"]) == ("reports@example.com", "a@example.com", "Good")
+    assert body.get_content().strip() == "<p>ü</p>" and file.get_filename() == "r.csv"
+    assert file.get_payload(decode=True) == b"x,y\r\n" and file["Content-Transfer-Encoding"] == "base64"
+
+
+def test_runs_in_one_log_return_their_own_rows(spark):
+    t, work = tbl.Tables(spark, data_dir("odd")), _fresh()
+    cfg = distribution.RunConfig(datetime(2027, 1, 4, 7))
+    first = distribution.run_distribution(spark, t, cfg, f"{work}/a", f"{work}/log")
+    second = distribution.run_distribution(spark, t, cfg, f"{work}/b", f"{work}/log")
+    n = burst.active(t.recipient_config).count()
+    assert first.audit.count() == second.audit.count() == n == second.summary.first().total

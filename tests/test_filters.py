@@ -6,6 +6,10 @@ import json
 from collections import Counter
 from datetime import date
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from reportburst.operators import burst
 from reportburst.plans import jobs
 from tests.conftest import data_dir
 
@@ -88,3 +92,25 @@ def test_burst_by_filters_matches_python(spark):
     got = Counter((r.recipient_id, r.report_type, r.rejected_reason, r.matched_rows)
                   for r in jobs.burst_by_filters(spark, root).collect())
     assert got == expected
+
+
+def test_strict_json_and_repeated_columns(spark):
+    region = '{"column": "region", "operator": "=", "value": "%s"}'
+    cases = "{" + '"column": "total_cases", "operator": "=", "value": "%s"}'
+    lists = {
+        "same twice": (f"[{region % 'A'}, {region % 'A'}]", "ok", None, 2), "different": (f"[{region % 'A'}, {region % 'B'}]", "ok", None, 0),
+        "written differently": (f"[{cases % '5'}, {cases % '05'}]", "ok", None, 1), "blank": ("   ", "malformed", "malformed", 0),
+        "text after": (f"[{region % 'A'}] more", "malformed", "malformed", 0), "second array": (f"[{region % 'A'}], []", "malformed", "malformed", 0),
+        "strings": ('["{}"]', "malformed", "malformed", 0), "lone": (region % "A", "malformed", "malformed", 0),
+        "null element": (f"[{region % 'A'}, null]", "malformed", "malformed", 0)}
+    rows = [(i, "portfolio_summary", text, None, None, True) for i, (text, *_) in enumerate(lists.values())]
+    config = spark.createDataFrame(rows, "recipient_id long, report_type string, filters string, filter_column string, "
+                                         "filter_value string, is_active boolean")
+    status = [r[0] for r in config.orderBy("recipient_id").select(burst.filters_status(F.col("filters"))).collect()]
+    assert status == [s for _, s, _, _ in lists.values()]
+    facts = spark.read.parquet(data_dir("odd") + "/portfolio_data.parquet").limit(2)
+    facts = facts.withColumn("region", F.lit("A")).withColumn("total_cases", F.row_number().over(Window.orderBy("month_date")) + 4)
+    facts = facts.withColumn("total_cases", F.col("total_cases").cast("int"))
+    got = {r.recipient_id: r for r in burst.burst_by_filters(config, {"portfolio_data": facts, "collection_report": spark.read.parquet(
+        data_dir("odd") + "/collection_report.parquet")}).collect()}
+    assert [(got[i].rejected_reason, got[i].matched_rows or 0) for i in range(len(lists))] == [(r, n) for _, _, r, n in lists.values()]

@@ -49,3 +49,13 @@ def test_salted_expanding_join_equals_plain_join(spark):
     salted = expanding_join(big, small, "g", "key", max_broadcast_rows=0, salts=7, hot_share=0.05)
     assert "_rb_salt" not in salted.columns
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_wide_rows_get_each_position_once(spark):
+    """All columns are used, but only one orders the rows."""
+    df = spark.range(600_000).select(F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), 20).alias("text"), "id")
+    got = positions(df, [F.col("v").asc()], name="p")
+    in_order = Window.orderBy("v")
+    checked = got.withColumn("right", F.row_number().over(in_order)).agg(
+        F.count_if(F.expr("p = right")).alias("n"), F.countDistinct("p").alias("distinct"), F.max(F.length("text")))
+    assert tuple(checked.first()) == (600_000, 600_000, 20)

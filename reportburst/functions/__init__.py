@@ -5,5 +5,5 @@ from reportburst.functions.formatting import (
     title_text,
 )
 from reportburst.functions.stamps import (
-    RunStamps, attachment_name, delivery_id, error_text, iso_timestamp, payload_size, subject_line,
+    RunStamps, attachment_name, delivery_id, error_text, iso_timestamp, subject_line,
 )

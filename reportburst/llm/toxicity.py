@@ -29,6 +29,7 @@ TERMS = 5_000          # most of them, the most telling first
 TELLING = 15.0         # least chi-squared of a term against the label
 BEGINNINGS = (4, 5, 6)  # bytes
 BLOCK = 64             # examples
+CELL_BITS = 20
 THRESHOLD = 0.3
 
 
@@ -46,6 +47,24 @@ def _terms(words: Words) -> Iterator[np.ndarray]:
             yield np.where(size > i, mix(total + np.uint64(i)), np.uint64(0))
 
 
+def _counted_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, term, times) for a part of the texts and one kind of term at a time."""
+    for part in hash_words(texts, NOT_ALPHANUMERIC):
+        owner = part.first + np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
+        for hashes in _terms(part):
+            order = np.lexsort((hashes, owner))
+            text, term = owner[order], hashes[order]
+            new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (term[1:] != term[:-1])])[:len(text)])
+            yield text[new], term[new], np.diff(np.append(new, len(text)))
+
+
+def _chi_squared(total: np.ndarray, positive: np.ndarray, rate: float) -> np.ndarray:
+    """How far the share of label 1 among a term's texts is from the usual ``rate``."""
+    expected = total * rate
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.nan_to_num((positive - expected) ** 2 / (expected * (1 - rate)), posinf=0.0)
+
+
 class ExampleIndex:
     """Labelled examples by their telling terms."""
 
@@ -53,28 +72,29 @@ class ExampleIndex:
         order = np.argsort(np.array(ids, np.int64), kind="stable")
         self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, float)[order]
         n = len(order)
-        example, term = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for part in hash_words(pa.array([texts[i] for i in order], pa.large_string()), NOT_ALPHANUMERIC):
-            owner = part.first + np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
-            for hashes in _terms(part):
-                example.append(owner)
-                term.append(hashes)
-        example, term = np.concatenate(example), np.concatenate(term)
-        names, term, uses = np.unique(term, return_inverse=True, return_counts=True)
-        often = uses[term] > 2
-        pairs, tf = np.unique(term[often] * max(n, 1) + example[often], return_counts=True)
-        term, example = pairs // max(n, 1), pairs % max(n, 1)
-        df = np.bincount(term, minlength=len(names))
+        self.maybe = np.zeros(1 << CELL_BITS, bool)  # whether a telling term's hash ends like this
         rate = self.labels.mean() if n else 0.0
-        expected = df * rate
-        positive = np.bincount(term, self.labels[example], len(names)) if n else expected
-        with np.errstate(divide="ignore", invalid="ignore"):
-            chi = (positive - expected) ** 2 / (expected * (1 - rate))
-        chi = np.where((df > 2) & (names != 0), np.nan_to_num(chi), 0)
+        texts = pa.array([texts[i] for i in order], pa.large_string())
+        # First count terms roughly, in a fixed number of cells, so that only those worth a closer look take memory.
+        cells = np.uint64(len(self.maybe) - 1)
+        total, positive = np.zeros(len(self.maybe)), np.zeros(len(self.maybe))
+        for example, term, _ in _counted_terms(texts):
+            total += np.bincount((term & cells).astype(np.int64), minlength=len(total))
+            positive += np.bincount((term & cells).astype(np.int64), self.labels[example], len(total))
+        worth = _chi_squared(total, positive, rate) >= TELLING / 3
+        parts = [(example[keep], term[keep], tf[keep]) for example, term, tf in _counted_terms(texts)
+                 for keep in [worth[term & cells]]]
+        example, term, tf = (np.concatenate([np.zeros(0, t), *x]) for t, x in zip(
+            (np.int64, np.uint64, np.int64), zip(*parts) if parts else ((), (), ())))
+        names, term = np.unique(term, return_inverse=True)
+        order = np.lexsort((example, term))
+        example, term, tf = example[order], term[order], tf[order]
+        df = np.bincount(term, minlength=len(names))
+        chi = _chi_squared(df, np.bincount(term, self.labels[example], len(names)), rate)
+        chi = np.where((df > 2) & (names != 0), chi, 0)
         chosen = np.sort(np.argsort(-chi, kind="stable")[:TERMS])
         chosen = chosen[chi[chosen] >= TELLING]
         self.names, self.idf = names[chosen], np.log(1 + n / np.maximum(df[chosen], 1))
-        self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.names & np.uint64(len(self.maybe) - 1)] = True
 
         at = np.searchsorted(chosen, term)

@@ -14,6 +14,7 @@ memory; those written here are as large as Spark's partitions.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -96,7 +97,8 @@ def _each(parse, names: list[str], types: list[pa.DataType]):
         for batch in batches:
             for archive in batch.column(0):
                 rows, size = [], 0
-                for row in parse(archive.as_py()):
+                data = archive.as_py()
+                for row in parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     rows.append({k: row[k] for k in names})
                     size += len(row.get("payload") or b"")
                     if size > 8 << 20 or len(rows) == 5000:
@@ -112,7 +114,7 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_arc(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Records of all ARC files in a folder."""
+    """Records of all ARC files in a folder, gzipped or not."""
     kinds = dict(x.split(" ") for x in ARC_FIELDS.split(", "))
     names = columns or list(kinds)
     types = [pa.binary() if kinds[c] == "binary" else pa.string() for c in names]
@@ -120,7 +122,7 @@ def read_arc(spark: SparkSession, path: str, columns: list[str] | None = None) -
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all uncompressed WARC files in a folder, with the payload size and digest (hexadecimal SHA-1).
+    """Records of all WARC files in a folder, gzipped or not, with the payload size and digest (hexadecimal SHA-1).
 
     Payload digests are checked. A revisit has the digest of the payload it stands for, but no size of its own.
     """
@@ -130,7 +132,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def convert_arc(spark: SparkSession, source: str, target: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Write the records of all ARC files in ``source`` as WARC files into the new folder ``target``.
+    """Write the records of all ARC files in ``source`` as gzipped WARC files into the new folder ``target``.
 
     Of captures with equal payloads of at least ``min_revisit_bytes``, all but the latest become revisits (of
     captures in the same second, the one with the largest identifier is in full). Empty payloads are records too;
@@ -154,4 +156,4 @@ def convert_arc(spark: SparkSession, source: str, target: str, min_revisit_bytes
         F.lit("\r\nContent-Length: "), F.length("block").cast("string"), F.lit("\r\n\r\n"))
     written = records.join(revisits, "record_id", "left").withColumn("block", block)
     written.select(F.concat(F.encode(header, "UTF-8"), "block").cast("string").alias("value")).write.option(
-        "lineSep", "\r\n\r\n").text(target)
+        "lineSep", "\r\n\r\n").option("compression", "gzip").text(target)

@@ -155,5 +155,5 @@ def convert_arc(spark: SparkSession, source: str, target: str, min_revisit_bytes
         line, refers, F.lit("Content-Type: "), F.when(http, "application/http;msgtype=response").otherwise(F.col("content_type")),
         F.lit("\r\nContent-Length: "), F.length("block").cast("string"), F.lit("\r\n\r\n"))
     written = records.join(revisits, "record_id", "left").withColumn("block", block)
-    written.select(F.concat(F.encode(header, "UTF-8"), "block").cast("string").alias("value")).write.option(
-        "lineSep", "\r\n\r\n").option("compression", "gzip").text(target)
+    rows = written.select(F.concat(F.encode(header, "UTF-8"), "block").cast("string").alias("value"))
+    rows.write.options(lineSep="\r\n\r\n", compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}).text(target)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportburst.llm.components import connected_components
-from reportburst.llm.storage import by_ids, read_table, stored
+from reportburst.llm.storage import by_ids, read_table, sent_if_few, stored
 from reportburst.llm.words import WHITE_SPACE, gram_hashes, hash_words, mix
 
 GROUPS = 8  # minhash groups in each of the two collections
@@ -113,10 +113,10 @@ def _ids(pairs: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, alike) for pairs of document ids."""
-    full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    return full.select("a", "b", "x", "y").mapInArrow(_compare, "a long, b long, alike int")
+    """(a, b, alike) for stored pairs of document ids; few documents are an ``a``, so only the sets of ``b`` move."""
+    members = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")).join(sent_if_few(pairs), "b")
+    leaders = by_ids(sets, pairs.select(F.col("a").alias("id"))).select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+    return members.join(leaders, "a").select("a", "b", "x", "y").mapInArrow(_compare, "a long, b long, alike int")
 
 
 def _joining_links(percent: int):
@@ -149,11 +149,12 @@ def _crowd_links(crowds: DataFrame, parts: DataFrame, sets: DataFrame, percent:
     members = crowds.select(F.col("node").alias("id"), F.col("component").alias("crowd")).join(
         parts.select(F.col("node").alias("id"), F.col("component").alias("part")), "id", "left").withColumn(
         "part", F.coalesce("part", "id"))
-    members = members.join(sets, "id")
+    members = members.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
     split = members.groupBy("crowd").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("c"),
-        F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks")).where("low < high and c > 2")
-    in_blocks = members.join(split.select("crowd", "blocks"), "crowd").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+        F.ceil(F.sum("bytes") / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks")).where("low < high and c > 2")
+    apart = stored(members.join(split.select("crowd", "blocks"), "crowd").select("id", "crowd", "part", "blocks"), "apart")
+    in_blocks = sets.join(sent_if_few(apart), "id").withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
     # Each pair of blocks is one task; a single block is paired with itself.
     paired = in_blocks.withColumn("other", F.explode(F.expr(
         "if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1L), x -> x <> own))")))

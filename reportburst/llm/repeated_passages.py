@@ -116,9 +116,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _stretches(min_words, SEED_WORDS), "id long, at long, hash long")
     stretches = stored(stretches, "stretches")
     shared = stretches.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    found = stretches.join(shared.drop("last"), "hash").select("id", "first", "at").distinct()
+    found = stretches.join(shared.drop("last"), "hash").select("id", "first", "at")
     in_order = Window.partitionBy("id", "first").orderBy("at")
-    run = found.withColumn("run", F.col("at") - F.row_number().over(in_order))
+    run = found.withColumn("run", F.col("at") - F.dense_rank().over(in_order))
     return run.groupBy("id", "first", "run").agg(F.min("at").alias("start_word"), F.max("at").alias("last_at")).select(
         F.col("id").alias(id_col), "start_word", (F.col("last_at") + min_words).alias("end_word"),
         F.col("first").alias("first_id"), (F.col("id") == F.col("first")).alias("kept"))

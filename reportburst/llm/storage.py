@@ -23,15 +23,20 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-BROADCAST_IDS = 1_000_000  # 64-bit ids, about 32 MB as a hash table
+BROADCAST_ROWS = 1_000_000  # of one to four 64-bit numbers, 32 to 64 MB as a hash table
+
+
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, to be sent to every task if it has at most ``BROADCAST_ROWS`` rows.
+
+    What it is joined with needn't be shuffled then.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """``rows`` whose id is ("left_semi") or isn't ("left_anti") among ``ids``, a table of one column of that name.
 
-    The ids are stored and counted. Up to ``BROADCAST_IDS`` are sent to every task, so that texts needn't be shuffled;
-    more are joined in the usual way.
+    Few ids are sent to every task, so that texts needn't be shuffled; more are joined in the usual way.
     """
-    known = stored(ids.distinct(), "ids")
-    few = known.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(known) if few else known, ids.columns[0], how).select(rows.columns)
+    return rows.join(sent_if_few(stored(ids.distinct(), "ids")), ids.columns[0], how).select(rows.columns)

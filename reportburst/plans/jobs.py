@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions import formatting, stamps
-from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports, xlsx
+from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports, reviews, xlsx
 from reportburst.plans import distribution
 from reportburst.session import fresh_dir
 from reportburst.sources import tables as tbl
@@ -216,6 +216,29 @@ def undelivered_recipients(spark: SparkSession, namespace: str) -> DataFrame:
     return audit.undelivered_recipients(t.recipient_config, t.delivery_audit_log)
 
 
+def delivery_sla_breaches(spark: SparkSession, namespace: str) -> DataFrame:
+    """Recipients whose report came after 08:00 on a working day."""
+    return reviews.delivery_sla_breaches(_t(spark, namespace).delivery_audit_log)
+
+
+def access_review(spark: SparkSession, namespace: str) -> DataFrame:
+    """Report data sent to people without an active subscription to it, for compliance."""
+    t = _t(spark, namespace)
+    return reviews.access_review(t.delivery_audit_log, t.recipient_config)
+
+
+def missed_report_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    """Recipients whose reports lack rows because region names are spelt differently."""
+    t = _t(spark, namespace)
+    return reviews.missed_report_rows(t.recipient_config, _sources(t))
+
+
+def region_month_performance(spark: SparkSession, namespace: str) -> DataFrame:
+    """Balances, cases and collections side by side per region and month."""
+    t = _t(spark, namespace)
+    return reviews.region_month_performance(t.portfolio_data, t.collection_report)
+
+
 def approx_recipients_per_day(spark: SparkSession, namespace: str) -> DataFrame:
     return audit.approx_recipients_per_day(_t(spark, namespace).delivery_audit_log)
 

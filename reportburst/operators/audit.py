@@ -42,10 +42,9 @@ def audit_count(log: DataFrame, status_filters: Sequence[str] = ("", "SUCCESS",
     """Row totals for each optional exact status filter ('' means no filter), in one scan."""
     aggs = [(F.count(F.lit(1)) if f == "" else F.count_if(F.col("status") == f)).alias(f"c{i}")
             for i, f in enumerate(status_filters)]
-    wide = log.agg(*aggs)
-    pairs = ", ".join(f"'{f}', c{i}" for i, f in enumerate(status_filters))
-    return wide.selectExpr(f"stack({len(status_filters)}, {pairs}) as (status_filter, total)") \
-        .select("status_filter", F.col("total").cast("bigint"))
+    pairs = [F.struct(F.lit(f).alias("status_filter"), F.col(f"c{i}").cast("bigint").alias("total"))
+             for i, f in enumerate(status_filters)]
+    return log.agg(*aggs).select(F.inline(F.array(*pairs)))
 
 
 def _newest_first() -> list:

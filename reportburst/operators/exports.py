@@ -40,12 +40,9 @@ def write_slice_files(lines: DataFrame, out_dir: str) -> None:
 
 def read_slice_file_counts(spark, out_dir: str) -> DataFrame:
     """``(report_type, region, data_rows)`` counted from written slice files."""
-    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
-        written = spark.read.option("lineSep", "\r\n").text(out_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+    # Records are counted, not lines: a quoted cell may hold line ends.
+    written = spark.read.schema("first_cell string, report_type string, region string").csv(
+        out_dir, multiLine=True, quote='"', escape='"')
     # An empty-string region is stored as the default (NULL) partition; NULL slices are never written.
     written = written.withColumn("region", F.coalesce(F.col("region"), F.lit("")))
     return written.groupBy("report_type", "region").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("data_rows"))

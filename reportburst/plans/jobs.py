@@ -14,6 +14,7 @@ from reportburst.functions import formatting, stamps
 from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports, reviews, xlsx
 from reportburst.plans import distribution
 from reportburst.session import fresh_dir
+from reportburst.sources import schemas
 from reportburst.sources import tables as tbl
 from reportburst.streaming import hourly
 
@@ -38,6 +39,12 @@ def table_row_counts(spark: SparkSession, namespace: str) -> DataFrame:
                                  "collection_report": t.collection_report})
 
 
+def create_tables(spark: SparkSession, namespace: str, database: str = "reportburst") -> DataFrame:
+    """Create the typed tables where absent, and list their columns with the NULLs that the given tables hold."""
+    tbl.create_tables(spark, database, fresh_dir(spark, "database"))
+    return tbl.declared_columns(spark, database, {n: tbl.read_table(spark, namespace, n) for n in schemas.COMMENTS})
+
+
 # --- recipients and slices ---------------------------------------------------------------------
 
 def active_recipients(spark: SparkSession, namespace: str) -> DataFrame:

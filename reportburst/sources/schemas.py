@@ -93,7 +93,7 @@ REQUIRED = {
                            "report_type", "format", "status", "delivered_at"],
 }
 
-# Column comments carried into CREATE TABLE.
+# Table comments carried into CREATE TABLE.
 COMMENTS = {
     "recipient_config": "One row per recipient, report, filter and delivery format",
     "portfolio_data": "Portfolio facts by region, client, portfolio type and month",
@@ -101,6 +101,47 @@ COMMENTS = {
     "delivery_audit_log": "Append-only log: one row per delivery attempt",
 }
 
+# Column comments carried into CREATE TABLE; a column means the same in every table.
+COLUMN_COMMENTS = {
+    "recipient_id": "Id of the recipient",
+    "recipient_name": "Name shown in the report",
+    "email": "Address that reports are sent to",
+    "company": "Business unit of the recipient",
+    "region": "Region that the row belongs to",
+    "report_type": "Name of the report",
+    "filter_column": "Column that the report is filtered by",
+    "filter_value": "Value that the filter column must equal",
+    "filters": "Further conditions as a JSON list",
+    "format": "Format of the delivery: PDF, CSV or Excel",
+    "is_active": "Whether reports are sent at present",
+    "updated_at": "Time of the last change",
+    "client_name": "Client or debtor segment",
+    "portfolio_type": "Class of the portfolio",
+    "total_cases": "Number of cases",
+    "total_outstanding_eur": "Outstanding balance in euros",
+    "collected_eur": "Amount collected in euros",
+    "collection_rate": "Collected share of the balance",
+    "avg_days_to_collect": "Average days until a case is collected",
+    "month_date": "First day of the reporting month",
+    "new_cases": "Cases opened in the month",
+    "closed_cases": "Cases closed in the month",
+    "total_collected_eur": "Amount collected in the month in euros",
+    "recovery_rate": "Recovered share of the balance",
+    "avg_resolution_days": "Average days until a case is closed",
+    "top_performer": "Agent with the best result of the month",
+    "delivery_id": "Id of the delivery attempt",
+    "region_filter": "Filter value that the report was built with",
+    "row_count": "Rows in the report",
+    "file_size_bytes": "Size of the body and its attachment",
+    "status": "Outcome of the attempt",
+    "error_message": "Reason for a failure",
+    "delivered_at": "Time of the attempt",
+    "execution_duration_ms": "Milliseconds that sending took",
+}
+
+# Values that new rows get where none is given.
+DEFAULTS = {("recipient_config", "is_active"): "true", ("recipient_config", "updated_at"): "localtimestamp()"}
+
 
 def columns(name: str) -> list[str]:
     return [f.name for f in SCHEMAS[name].fields]

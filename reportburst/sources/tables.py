@@ -113,11 +113,31 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for name, comment in schemas.COMMENTS.items():
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SCHEMAS[name].fields)
-        part = " PARTITIONED BY (delivery_day)" if name == "delivery_audit_log" else ""
-        extra = ", delivery_day date" if name == "delivery_audit_log" else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}{extra}) USING parquet"
-                  f"{part} COMMENT '{comment}'")
+        cols = []
+        for f in schemas.SCHEMAS[name].fields:
+            default = schemas.DEFAULTS.get((name, f.name))
+            cols.append(f"{f.name} {f.dataType.simpleString()}" + (f" DEFAULT {default}" if default else "")
+                        + f" COMMENT '{schemas.COLUMN_COMMENTS[f.name]}'")
+        part = ""
+        if name == "delivery_audit_log":
+            cols.append("delivery_day date COMMENT 'Day of the attempt'")
+            part = " PARTITIONED BY (delivery_day)"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(cols)}) USING parquet{part} COMMENT '{comment}'")
+
+
+def declared_columns(spark: SparkSession, database: str, given: dict[str, DataFrame]) -> DataFrame:
+    """Each column of the created tables as the catalog has it, with its number of NULLs in the ``given`` tables."""
+    declared, nulls = [], []
+    for name, df in given.items():
+        names = schemas.columns(name)
+        stored = {c.name: c for c in spark.catalog.listColumns(f"{database}.{name}")}
+        declared += [(name, i, c, stored[c].dataType, c in schemas.REQUIRED[name], stored[c].description)
+                     for i, c in enumerate(names, 1)]
+        counts = df.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in names))
+        nulls.append(counts.unpivot([], names, "column_name", "null_values").withColumn("table_name", F.lit(name)))
+    rows = spark.createDataFrame(declared, "table_name string, position int, column_name string, data_type string, "
+                                           "required boolean, comment string")
+    return rows.join(reduce(DataFrame.unionByName, nulls), ["table_name", "column_name"]).select(*rows.columns, "null_values")
 
 
 def audit_append(batch: DataFrame, log_root: str) -> bool:

@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from reportburst.operators import exports
+from reportburst.plans import jobs
 from reportburst.sources import schemas
 from reportburst.sources import tables as tbl
 from tests.conftest import assert_same_rows, data_dir
@@ -47,3 +49,22 @@ def test_snapshots_take_the_newest_complete_version(spark):
     assert first.endswith("v=000001") and second.endswith("v=000002")
     assert tbl.read_snapshot(spark, root, "recipient_config").count() == 3
     assert tbl.list_versions(spark, root) == [1, 2]
+
+
+def test_created_tables_keep_their_rows(spark):
+    root = data_dir("odd")
+    first = sorted(map(tuple, jobs.create_tables(spark, root, "created_twice").collect()))
+    spark.sql("""INSERT INTO created_twice.recipient_config (recipient_id, recipient_name) VALUES (1, 'made up')""")
+    assert sorted(map(tuple, jobs.create_tables(spark, root, "created_twice").collect())) == first
+    row = spark.table("created_twice.recipient_config").first()
+    assert row.is_active and row.updated_at is not None
+    assert len(first) == 42 and all(r[5] for r in first)
+    assert ("delivery_audit_log", 6, "region_filter", "string", False) in {r[:5] for r in first}
+
+
+def test_exported_records_are_counted_not_lines(spark, tmp_path):
+    cells = [("t", "r", 0, "a,b"), ("t", "r", 1, '"made up\r\nfor ""this"" test",1'), ("t", "r", 2, ",2"), ("t", "007", 0, "a,b")]
+    lines = spark.createDataFrame(cells, "report_type string, region string, position long, value string")
+    exports.write_slice_files(lines, str(tmp_path / "out"))
+    assert {tuple(r) for r in exports.read_slice_file_counts(spark, str(tmp_path / "out")).collect()} == {
+        ("t", "r", 2), ("t", "007", 0)}

@@ -29,9 +29,9 @@ from tokenizers import Tokenizer
 from reportburst.llm.storage import read_table, stored
 from reportburst.llm.tokens import tokenizer_definition
 
-CACHED_WORDS = 600_000       # in a worker, each of at most WORD_CHARS characters
+CACHED_WORDS = 300_000       # in a worker, about 100 MB; each of at most WORD_CHARS characters
 WORD_CHARS = 64
-SLICE_CHARS = 1_000_000      # of texts aligned at once, or one longer text
+SLICE_CHARS = 400_000        # of texts aligned at once, or one longer text
 FREQUENT_PAIRS = 1_000_000   # id pairs whose counts are sent to every task, 16 MB
 _ID_BITS = 20                # ids are below 2**20; two of them and a text's number in its slice fit in 64 bits
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -79,9 +79,6 @@ class _Pair(dict):
 
     def texts(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids of a blank and each text; both empty for empty texts and those that can't be spelled."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.unspelled.clear()
         split = [t.split(" ") if self.by_word and not _LONG_SPACE.search(f" {t}") else [t] for t in texts]
         ids = [list(map(self.get, words)) for words in split]
         new = list({w for words, known in zip(split, ids) if None in known for w, i in zip(words, known) if i is None})
@@ -93,9 +90,15 @@ class _Pair(dict):
                 if None in known:
                     known = [i or self[w] for w, i in zip(words, known)]
                 yield b"".join([i[0] for i in known]), b"".join([i[1] for i in known])
-        for word in [w for w in new if len(w) > WORD_CHARS]:  # seldom seen again
-            self.pop(word)
-            self.unspelled.discard(word)
+        full = len(self) > CACHED_WORDS
+        if full and 4 * len(new) > sum(map(len, split)):  # other words than before, such as another language's
+            self.clear()
+            self.unspelled.clear()
+        else:  # frequent words come early, so those in a full cache stay; long ones are seldom seen again
+            for word in new:
+                if full or len(word) > WORD_CHARS:
+                    del self[word]
+                    self.unspelled.discard(word)
 
 
 def _packed(lists: list[list[int]]) -> list[bytes]:
@@ -155,10 +158,10 @@ def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return np.repeat(i, length) - back, np.repeat(j, length) - back
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
     part, chars = [], 0
     for text in texts:
-        part.append(text or "")
+        part.append(text.as_py() or "")
         chars += len(part[-1])
         if chars >= SLICE_CHARS:
             yield part
@@ -176,7 +179,7 @@ def _align(byte_level: str, model: bytes):
         pair = _pair(byte_level, model)
         for batch in batches:
             done = 0
-            for texts in _slices(batch.column(1).to_pylist()):
+            for texts in _slices(batch.column(1)):
                 ids = list(pair.texts(texts))
                 tokens = [np.frombuffer(b"".join([x[k] for x in ids]), "<u4") for k in (0, 1)]
                 counts = [np.array([len(x[k]) // 4 for x in ids]) for k in (0, 1)]

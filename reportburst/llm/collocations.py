@@ -1,14 +1,15 @@
 """Phrases whose words occur together far more often than apart, per language.
 
-Most phrases of a large corpus are rare, so counting all of them to find the frequent ones wastes nearly all the
-work. Phrases are looked for by length. Each occurrence whose two shorter parts are frequent is dealt to a partition
-by its hash, and the partition keeps a Misra-Gries summary: when that outgrows its capacity, the same number is taken
+Most phrases of a large corpus are rare, so keeping all of them to find the frequent ones wastes nearly all the
+memory. Phrases are looked for by length. Each occurrence whose two shorter parts are frequent is dealt to a partition
+by its hash, and the partition makes a Misra-Gries summary: when that outgrows its capacity, the same number is taken
 from every count and what reaches zero is forgotten. The capacity exceeds the occurrences divided by the threshold, so
-less than the threshold is taken in total and every frequent phrase survives. A last pass over the texts counts the
-survivors exactly, word by word.
+less than the threshold is taken in total and every frequent phrase survives. A second pass over the partition counts
+the survivors exactly.
 
-Survivors travel as tables of bits of a fixed size. Phrases that share a bit with a survivor are counted in vain and
-dropped by their exact counts, so the size affects speed only.
+Survivors travel as tables of bits of a fixed size, in which each phrase has two. Phrases that happen to have both
+bits of others are counted in vain and dropped by their exact counts, so the size affects speed only. Phrases are told
+apart by 64-bit hashes; each is written out by the texts that its partition names as its witnesses.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from reportburst.session import shuffle_partitions
 
 LEAST = 10            # occurrences of a phrase worth reporting
 BITS = 26             # a table of 2**26 bits takes 8 MB
-BUFFER = 2_000_000    # occurrences, or a quarter as many phrases, counted together in a task
-SUMMARY = 1_000_000   # phrases in a summary; more partitions are used for more
+BUFFER = 2_000_000    # occurrences counted together in a task
+PARTITION = 4_000_000 # occurrences of one length in a partition, at most about; 100 MB
+WITNESSES = 1 << 15   # parts of the texts, by a hash; each phrase is written out by one part
 
 # Phrases don't reach over these characters: . , ; : ! ? and line breaks.
 _PIECE_END = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
@@ -56,8 +58,21 @@ class _Phrases:
             self.keys[k] = mix(gram_hashes(words.hashes, k)[at] ^ languages[text[at]])
 
     def seen(self, k: int, tables: dict[int, np.ndarray]) -> np.ndarray:
-        slot = self.keys[k] & np.uint64((1 << BITS) - 1)
-        return (tables[k][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return _in_table(self.keys[k], tables[k])
+
+
+def _in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether both bits of each hash are set."""
+    found = np.ones(len(keys), bool)
+    for part in (keys, keys >> np.uint64(32)):
+        slot = part & np.uint64((1 << BITS) - 1)
+        found &= (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
+def _witnessed(keys: np.ndarray, witness: np.ndarray) -> np.ndarray:
+    """One hash for a phrase and its witness."""
+    return mix(keys ^ mix(witness.astype(np.uint64)))
 
 
 def _languages(column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -67,18 +82,21 @@ def _languages(column: pa.Array) -> tuple[list[str], np.ndarray]:
 
 
 def _occurrences(k: int, tables: Broadcast):
-    """Hashes of phrases of k words, with their occurrences in a part of the texts."""
+    """Hashes of phrases of k words, with their occurrences in a part of the texts and one witness."""
     def counted(parts):
-        key, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], ["phrase", "n"])
+        keys, witness = map(np.concatenate, zip(*parts))
+        key, first, n = np.unique(keys, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(witness[first])],
+                                          ["phrase", "n", "witness"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            languages = _languages(batch.column(0))[1]
+            languages, witness = _languages(batch.column(0))[1], batch.column(2).to_numpy().astype(np.int16)
             for words in hash_words(batch.column(1), _SEPARATORS):
-                parts.append(_Phrases(words, languages, tables.value, k).keys[k])
-                size += len(parts[-1])
+                phrases = _Phrases(words, languages, tables.value, k)
+                parts.append((phrases.keys[k], witness[phrases.text[phrases.at[k]]]))
+                size += len(phrases.keys[k])
                 if size > BUFFER:
                     yield counted(parts)
                     parts, size = [], 0
@@ -116,75 +134,79 @@ class Summary:
 
 
 def _survivors(capacity: int, least: int):
+    """Exact counts of the phrases in a partition that occur at least ``least`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, waiting, rows = Summary(capacity, least), [], 0
+        summary, parts, waiting = Summary(capacity, least), [], 0
         for batch in batches:
-            waiting.append([c.to_numpy() for c in batch.columns])
-            rows += len(batch)
-            if rows >= capacity:
-                summary.add(*map(np.concatenate, zip(*waiting)))
-                waiting, rows = [], 0
-        if waiting:
-            summary.add(*map(np.concatenate, zip(*waiting)))
-        yield pa.RecordBatch.from_arrays([pa.array(summary.frequent())], ["phrase"])
+            parts.append([c.to_numpy() for c in batch.columns])
+            waiting += len(batch)
+            if waiting >= capacity:
+                summary.add(*_joined(parts, waiting))
+                waiting = 0
+        summary.add(*_joined(parts, waiting))
+        phrases = summary.frequent()
+        n, witness = np.zeros(len(phrases), np.int64), np.zeros(len(phrases), np.int16)
+        for keys, counts, witnesses in parts if len(phrases) else ():
+            at = np.minimum(np.searchsorted(phrases, keys), len(phrases) - 1)
+            known = phrases[at] == keys
+            n += np.bincount(at[known], counts[known], len(phrases)).astype(np.int64)
+            witness[at[known]] = witnesses[known]
+        often = n >= least
+        place = _witnessed(phrases[often].view(np.uint64), witness[often]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(phrases[often]), pa.array(n[often]), pa.array(place)], ["phrase", "n", "place"])
     return run
 
 
-def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """One bit for each value that the last ``BITS`` bits of a hash can have; at most 2**20 rows reach the driver."""
-    slot = F.col("phrase").bitwiseAND((1 << BITS) - 1)
-    rows = phrases.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(phrase & 63 as int))").alias("bit")
-                          ).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+def _joined(parts: list[list[np.ndarray]], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the last ``rows`` rows, which begin where a part does."""
+    first = len(parts)
+    while rows > 0:
+        first -= 1
+        rows -= len(parts[first][0])
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(p[i] for p in parts[first:])]) for i in (0, 1))
+
+
+def _bit_table(hashes: DataFrame) -> np.ndarray:
+    """Two bits for each hash, chosen by its halves; at most 2**20 rows reach the driver."""
+    slots = hashes.toDF("h").select(F.explode(F.array("h", F.shiftright("h", 32))).alias("h")).select(
+        F.col("h").bitwiseAND((1 << BITS) - 1).alias("slot"))
+    rows = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))")).toArrow()
     table = np.zeros(1 << BITS - 6, np.int64)
     table[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
     return table.view(np.uint8)
 
 
-def _exact(longest: int, tables: Broadcast):
-    """(lang, phrase, size, n) of the phrases found in the tables, and of size 0 the number of all words."""
+def _written(longest: int, tables: Broadcast):
+    """(lang, phrase, size, hash, n): phrases by their witnesses, and of size 0 the number of all words as ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[int, tuple[str, str, int]] = {}
-        counts: list[tuple[np.ndarray, np.ndarray]] = []
         totals: dict[str, int] = {}
-
-        def counted():
-            keys, n = map(np.concatenate, zip(*counts))
-            order = np.argsort(keys)
-            keys, n = keys[order], n[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            rows = [names[k] for k in keys[first].tolist()]
-            return pa.RecordBatch.from_arrays(
-                [*(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int32()))),
-                 pa.array(np.add.reduceat(n, first))], ["lang", "phrase", "size", "n"])
-
+        names = ["lang", "phrase", "size", "hash", "n"]
         for batch in batches:
             langs, languages = _languages(batch.column(0))
+            witness = batch.column(2).to_numpy().astype(np.int16)
             for words in hash_words(batch.column(1), _SEPARATORS):
-                phrases, lower = _Phrases(words, languages, tables.value, longest), words.data.tobytes().lower()
+                phrases, lower, rows = _Phrases(words, languages, tables.value, longest), words.data.tobytes().lower(), []
                 for text, n in enumerate(np.diff(words.bounds).tolist(), words.first):
                     totals[langs[text]] = totals.get(langs[text], 0) + n
                 for k in range(1, longest + 1):
-                    seen = phrases.seen(k, tables.value)
-                    keys, at, n = np.unique(phrases.keys[k][seen], return_index=True, return_counts=True)
-                    if not len(keys):
-                        continue
-                    counts.append((keys, n))
-                    for key, i in zip(keys.tolist(), phrases.at[k][seen][at].tolist()):
-                        if key not in names:
-                            spans = zip(words.starts[i:i + k].tolist(), words.ends[i:i + k].tolist())
-                            names[key] = langs[phrases.text[i]], b" ".join([lower[a:b] for a, b in spans]).decode(), k
-                if len(names) > BUFFER // 4:
-                    yield counted()
-                    names, counts = {}, []
-        if counts:
-            yield counted()
+                    keys, at = phrases.keys[k], phrases.at[k]
+                    own = _in_table(_witnessed(keys, witness[phrases.text[at]]), tables.value[0])
+                    own[own] = _in_table(keys[own], tables.value[k])
+                    keys, first = np.unique(keys[own], return_index=True)
+                    for key, i in zip(keys.view(np.int64).tolist(), at[own][first].tolist()):
+                        spans = zip(words.starts[i:i + k].tolist(), words.ends[i:i + k].tolist())
+                        rows.append((langs[phrases.text[i]], b" ".join([lower[a:b] for a, b in spans]).decode(), k, key, 0))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names).cast(_WRITTEN)
         if totals:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(totals), pa.array([""] * len(totals)), pa.array([0] * len(totals), pa.int32()),
-                 pa.array(totals.values())], ["lang", "phrase", "size", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*((lang, "", 0, 0, n) for lang, n in totals.items()))],
+                                             names).cast(_WRITTEN)
     return run
 
 
+_WRITTEN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("hash", pa.int64()), ("n", pa.int64())])
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3,
                      least: int = LEAST) -> DataFrame:
     """Exact counts of all phrases of 1 to ``longest`` words that occur at least ``least`` times in a language.
@@ -192,18 +214,26 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     Returns (lang, phrase, size, n), and for each language a row of size 0 with the number of its words. Rules are
     those of ``collocations``.
     """
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"),
+                        F.pmod(F.xxhash64(text_col), F.lit(WITNESSES)).alias("witness"))
     context = docs.sparkSession.sparkContext
     most = texts.agg(F.sum(F.ceil(F.length("text") / 2))).first()[0] or 0  # words, at most
-    partitions = max(shuffle_partitions(docs.sparkSession), most // least // SUMMARY + 1)
+    partitions = max(shuffle_partitions(docs.sparkSession), most // PARTITION + 1)
     capacity = 2 * (most // (least * partitions)) + 1000  # twice the mean, as partitions differ
     tables: dict[int, np.ndarray] = {}
+    counts = None
     for k in range(1, longest + 1):
-        found = texts.mapInArrow(_occurrences(k, context.broadcast(tables)), "phrase long, n long").repartition(
-            partitions, "phrase")
-        tables = tables | {k: _bit_table(found.mapInArrow(_survivors(capacity, least), "phrase long"))}
-    counts = texts.mapInArrow(_exact(longest, context.broadcast(tables)), "lang string, phrase string, size int, n long")
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(f"size = 0 or n >= {least}")
+        found = texts.mapInArrow(_occurrences(k, context.broadcast(tables)), "phrase long, n long, witness short")
+        found = stored(found.repartition(partitions, "phrase").mapInArrow(_survivors(capacity, least), "phrase long, n long, place long"),
+                       "frequent")
+        tables = tables | {k: _bit_table(found.select("phrase"))}
+        counts = counts.union(found) if counts else found
+    tables[0] = _bit_table(counts.select("place"))
+    written = stored(texts.mapInArrow(_written(longest, context.broadcast(tables)),
+                                      "lang string, phrase string, size int, hash long, n long"), "written")
+    phrases = written.where("size > 0").drop("n").distinct().join(counts.select(F.col("phrase").alias("hash"), "n"), "hash")
+    words = written.where("size = 0").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return phrases.select("lang", "phrase", "size", "n").union(words)
 
 
 def _best(rows: DataFrame, top: int) -> DataFrame:

@@ -144,14 +144,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Returns ``id_col``, ``n_words``, ``n_hit`` (words inside any match), ``matches`` (start and end word of
     each longest match, in order), ``item_ids`` (items that occur, as text) and ``contaminated``: at least
     5 % of the words, and one, are hit. Null and empty texts have no words and match nothing, as do such
-    items; items of fewer words than ``window`` must occur whole. Ids are distinct integers; an item
+    items; items of fewer words than ``window`` must occur whole. Ids are integers and may repeat; an item
     without id hits words but isn't listed. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = []
+    rows, benchmark_chars = None, benchmark.agg(F.sum(F.length(item_text_col))).first()[0]
     for ids, items in _blocks(benchmark, item_col, item_text_col):
         if found:  # several blocks: keep each one's matches, so that only one block is held at a time
             found[-1] = stored(found[-1], "matches")
+        elif (benchmark_chars or 0) > BLOCK_CHARS:  # number the rows, as ids may repeat
+            rows = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered")
+            texts = rows.select(F.col("row").alias("id"), "text")
         found.append(texts.mapInArrow(_search(benchmark_windows(items, window), ids), MATCHES))
     report = found[0]
     if len(found) > 1:
@@ -166,6 +170,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                    concat(slice(m, 1, size(m) - 1), array(named_struct('start', element_at(m, -1).start,
                                                            'end', greatest(element_at(m, -1).end, x.end)))),
                    concat(m, array(x))))"""))
+    if rows is not None:
+        report = rows.select("id", "row").join(report.withColumnRenamed("id", "row"), "row")
     n_hit = F.aggregate("matches", F.lit(0).cast("long"), lambda total, m: total + m["end"] - m["start"])
     return report.withColumn("n_hit", n_hit).select(
         F.col("id").alias(id_col), "n_words", "n_hit", "matches", "item_ids",

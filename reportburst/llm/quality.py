@@ -115,13 +115,15 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                         F.col(source_col).alias("source"))
     judged = text_statistics(texts).drop("text").withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {REPEAT_PCT} * n_words"))
-    judged = stored(judged.withColumns(_features()), "statistics")
+    judged = stored(judged.withColumns(_features()).withColumn("row", F.monotonically_increasing_id()), "statistics")
     passed = judged.where("not base_failed")
+    no_lang = F.col("lang").isNull()  # hashes skip nulls
     sizes = passed.groupBy("lang", "source").count().select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.when(F.col("count") >= SMALL_GROUP, F.xxhash64("lang", "source")).otherwise(F.xxhash64("lang")).alias("group"))
+        F.when(F.col("count") >= SMALL_GROUP, F.xxhash64("lang", no_lang, "source", F.col("source").isNull())).otherwise(
+            F.xxhash64("lang", no_lang)).alias("group"))
     rows = passed.join(sizes, passed["lang"].eqNullSafe(sizes["_lang"]) & passed["source"].eqNullSafe(sizes["_source"])).select(
-        "id", "group", *FEATURES)
+        "row", "group", *FEATURES)
 
     middle = rows.groupBy("group").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(FEATURES)))
     start = rows.join(stored(middle, "medians"), "group").withColumn(
@@ -132,8 +134,8 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     far = _distances(rows, estimates)
     # The closest texts spread less than all good ones: widen the covariance until the median distance is as expected.
     scale = far.groupBy("group").agg(F.greatest(F.percentile_approx("d", 0.5, 1000) / MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
-    far = far.join(stored(scale, "scales"), "group").select("id", (F.col("d") / F.col("scale")).alias("distance")).distinct()
-    return judged.join(far, "id", "left").select(
+    far = far.join(stored(scale, "scales"), "group").select("row", (F.col("d") / F.col("scale")).alias("distance"))
+    return judged.join(far, "row", "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR_CHI2)).alias("kept"))
 

@@ -150,12 +150,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     All rows and columns stay; a text that repeats others throughout becomes blank. The white space
     around a passage stays. Null texts and rows without id are unchanged.
     """
-    found = repeated_passages(docs, id_col, text_col, min_words).where("not kept").groupBy(F.col(id_col).alias("_id")).agg(
-        F.collect_list(F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))).alias("_spans"))
-    others = [F.col(c) for c in docs.columns if c != text_col]
-    joined = docs.join(found, docs[id_col] == found["_id"], "left").select(F.col(text_col).alias("text"), "_spans", *others)
-    fields = ", ".join(["text string", *(f"`{c}` {t}" for c, t in docs.dtypes if c != text_col)])
-    return joined.mapInArrow(_cut, fields).withColumnRenamed("text", text_col).select(docs.columns)
+    found = repeated_passages(docs, id_col, text_col, min_words).where("not kept").groupBy(F.col(id_col).alias("id")).agg(
+        F.collect_list(F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))).alias("spans"))
+    others = [(c, t) for c, t in docs.dtypes if c != text_col]
+    joined = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc")).join(found, "id", "left").select(
+        F.col("doc")[text_col].alias("text"), "spans", *(F.col("doc")[c].alias(f"c{i}") for i, (c, _) in enumerate(others)))
+    fields = ", ".join(["text string", *(f"c{i} {t}" for i, (_, t) in enumerate(others))])
+    return joined.mapInArrow(_cut, fields).toDF(text_col, *(c for c, _ in others)).select(docs.columns)
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

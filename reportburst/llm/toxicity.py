@@ -12,14 +12,16 @@ bounded size and is sent to every task. All documents are scored, whole.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportburst.llm.storage import by_ids, read_table
+from reportburst.llm.storage import by_ids, read_table, stored
 from reportburst.llm.words import BASE, NOT_ALPHANUMERIC, Words, hash_words, mix
 
 EXAMPLES = 8_000
@@ -193,8 +195,10 @@ class ExampleIndex:
                 yield float(np.interp(self.vote(found), self.votes, self.rates)), self.ids[found[0]].tolist()
 
 
-def _score(index: ExampleIndex):
+def _score(packed: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ExampleIndex.__new__(ExampleIndex)
+        vars(index).update(pickle.loads(packed.value))
         for batch in batches:
             if len(batch):
                 scores, evidence = zip(*index.score(batch.column(1)))
@@ -203,25 +207,37 @@ def _score(index: ExampleIndex):
     return run
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> ExampleIndex:
-    """An index of labelled documents: of all labels, those whose ids have the smallest hashes."""
-    ids = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    chosen = ids.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).orderBy(
-        F.xxhash64("_id"), "_id").limit(EXAMPLES)
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).where(F.length(text_col) <= EXAMPLE_CHARS)
-    found = texts.select("_id", F.col(text_col).alias("text"), "_label").toArrow()
-    return ExampleIndex(*(found.column(i).to_pylist() for i in range(3)))
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [[], [], []]
+    for batch in batches:
+        for column, more in zip(columns, batch.columns):
+            column += more.to_pylist()
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(ExampleIndex(*columns)))], pa.binary())], ["index"])
 
 
-def toxicity_scores(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fit_examples(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text") -> bytes:
+    """The pickled contents of an ``ExampleIndex`` of labelled documents, built in one task.
+
+    Of all labelled texts of at most ``EXAMPLE_CHARS`` characters, it takes the ``EXAMPLES`` whose ids have the smallest
+    hashes. Rows without id, text or label are no examples.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    fitting = texts.where(F.length("text") <= EXAMPLE_CHARS).select("id").join(known, "id").distinct()
+    chosen = stored(fitting.orderBy(F.xxhash64("id"), "id", "label").limit(EXAMPLES), "examples")
+    examples = texts.join(F.broadcast(chosen), "id").where(F.length("text") <= EXAMPLE_CHARS).select("id", "text", "label")
+    fitted = examples.repartition(1).mapInArrow(_fit, "index binary").first()
+    return fitted[0] if fitted else pickle.dumps(vars(ExampleIndex([], [], [])))
+
+
+def toxicity_scores(docs: DataFrame, index: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``score`` (0 to 1) and ``evidence`` (ids of the examples that voted).
 
     Only the text is scored. Texts without any telling term, also null and empty ones, get the rate of label 1
     among such examples, and no evidence. Repeated rows are scored each; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_score(index), "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(index)), "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id"):

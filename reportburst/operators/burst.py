@@ -191,8 +191,10 @@ def _elements(filters: Column) -> Column:
 def filters_status(filters: Column) -> Column:
     """'empty' for NULL, '' or an array without elements; 'malformed' for text that isn't exactly one JSON array
     of objects; otherwise 'ok'."""
-    # JSON functions ignore what follows a complete value, but not inside an array.
-    alone = F.try_parse_json(F.concat(F.lit("["), filters, F.lit("]")))
+    # JSON functions ignore what follows a complete value, but not inside an array or object. Text such as "[]]"
+    # closes the one but not the other.
+    alone = F.when(F.try_parse_json(F.concat(F.lit('{"f":'), filters, F.lit("}"))).isNotNull(),
+                   F.try_parse_json(F.concat(F.lit("["), filters, F.lit("]"))))
     one = F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
     kind = F.schema_of_variant(alone)
     no_nulls = F.forall(_elements(filters), lambda e: e.isNotNull())

@@ -100,7 +100,8 @@ def test_strict_json_and_repeated_columns(spark):
     lists = {
         "same twice": (f"[{region % 'A'}, {region % 'A'}]", "ok", None, 2), "different": (f"[{region % 'A'}, {region % 'B'}]", "ok", None, 0),
         "written differently": (f"[{cases % '5'}, {cases % '05'}]", "ok", None, 1), "blank": ("   ", "malformed", "malformed", 0),
-        "text after": (f"[{region % 'A'}] more", "malformed", "malformed", 0), "second array": (f"[{region % 'A'}], []", "malformed", "malformed", 0),
+        "text after": (f"[{region % 'A'}] more", "malformed", "malformed", 0),
+        "bracket after": (f"[{region % 'A'}]]", "malformed", "malformed", 0), "brace after": (f"[{region % 'A'}]}}", "malformed", "malformed", 0), "second array": (f"[{region % 'A'}], []", "malformed", "malformed", 0),
         "strings": ('["{}"]', "malformed", "malformed", 0), "lone": (region % "A", "malformed", "malformed", 0),
         "null element": (f"[{region % 'A'}, null]", "malformed", "malformed", 0)}
     rows = [(i, "portfolio_summary", text, None, None, True) for i, (text, *_) in enumerate(lists.values())]

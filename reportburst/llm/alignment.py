@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
@@ -332,6 +333,18 @@ def _frequent(counts: DataFrame, most: int) -> tuple[int, tuple[np.ndarray, np.n
     return least, (pairs[order], n[order])
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows with all tokens of a text take much more memory than most, so fewer are sent to Python at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def alignment_summary(docs: DataFrame, byte_level: str, model: bytes, id_col: str = "doc_id", text_col: str = "text",
                       frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """How well two tokenizers agree on each text, with the rules of ``align_tokens``; one row per row of ``docs``.
@@ -344,12 +357,16 @@ def alignment_summary(docs: DataFrame, byte_level: str, model: bytes, id_col: st
     The counts of the most frequent id pairs are sent to every task; links of the others are joined with theirs.
     """
     aligned = stored(align_tokens(docs, byte_level, model, id_col, text_col), "aligned")
-    counts = stored(pair_counts(aligned), "id-pairs")
+    with _small_batches(docs.sparkSession):
+        counts = stored(pair_counts(aligned), "id-pairs")
     least, table = _frequent(counts, frequent_pairs)
     measures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    described = stored(aligned.mapInArrow(
-        _describe(docs.sparkSession.sparkContext.broadcast(table)), "id long, " + ", ".join(f"{m} long" for m in measures)
-        + ", groups_sha256 string, rare array<struct<pair: long, links: long>>").withColumn("row", F.monotonically_increasing_id()), "alignments")
+    packed = docs.sparkSession.sparkContext.broadcast(table)
+    columns = ", ".join(["id long", *(f"{m} long" for m in measures), "groups_sha256 string",
+                         "rare array<struct<pair: long, links: long>>"])
+    with _small_batches(docs.sparkSession):
+        described = stored(aligned.mapInArrow(_describe(packed), columns).withColumn("row", F.monotonically_increasing_id()),
+                           "alignments")
     rare = described.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(
         counts.where(F.col("n") < least), "pair").groupBy("row").agg(
         F.sum(F.col("links") * F.col("best").cast("long")).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more"))

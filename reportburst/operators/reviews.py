@@ -27,6 +27,57 @@ def delivery_sla_breaches(log: DataFrame, deadline_seconds: int = DEADLINE_SECON
         "late_seconds", (seconds - deadline_seconds).cast("bigint"))
 
 
+def client_data_exposure(portfolio: DataFrame, log: DataFrame) -> DataFrame:
+    """How many reports and addresses received each client's portfolio data, and when.
+
+    A sent portfolio report covers its region's clients from their first month on. A region's deliveries are first
+    counted per day, and each address on the last day it received any; both are then added up from a client's first
+    month on. So the rows of a region with many clients and deliveries aren't paired with each other.
+    """
+    clients = portfolio.groupBy("client_name", "region").agg(F.min("month_date").alias("since"))
+    sent = log.where("status = 'SUCCESS' and report_type = 'portfolio_summary' and region_filter is not null").select(
+        F.col("region_filter").alias("region"), "email", "delivered_at", F.to_date("delivered_at").alias("day"))
+    last = sent.groupBy("region", "email").agg(F.max("day").alias("day")).groupBy("region", "day").agg(
+        F.count(F.lit(1)).alias("addresses"))
+    days = sent.groupBy("region", "day").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last")
+    ).join(last, ["region", "day"], "left")
+    starts = clients.select("region", "since").distinct().join(days, "region").where("day >= since").groupBy("region", "since").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("addresses").alias("addresses"),
+        F.min("first").alias("first_sent_at"), F.max("last").alias("last_sent_at"))
+    return clients.join(starts, ["region", "since"], "left").select(
+        "client_name", "region", "since", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("deliveries", "addresses")),
+        "first_sent_at", "last_sent_at")
+
+
+AMOUNTS = {"portfolio_summary": "total_outstanding_eur", "collection_report": "total_collected_eur"}
+
+
+def restated_figures(config: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Facts that reports count more than once, as they were restated or loaded twice, with the subscribers affected.
+
+    ``versions`` is 1 for mere copies. Copies are counted together before facts are, so very many take little memory.
+    """
+    subscribers = active(config).groupBy("report_type", F.col("filter_value").alias("region")).agg(F.count(F.lit(1)).alias("recipients"))
+    parts = []
+    for name, amount in AMOUNTS.items():
+        source = BUILT_IN[name].source
+        facts = sources[source]
+        own = [c for c in ("client_name", "portfolio_type") if c in facts.columns]
+        keys = ["region", *own, "month_date"]
+        versions = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("copies"))
+        groups = versions.groupBy(*keys).agg(
+            F.sum("copies").alias("fact_rows"), F.count(F.lit(1)).alias("versions"), F.sum(F.col(amount) * F.col("copies")).alias("counted_eur"),
+            F.min(amount).alias("lowest_eur"), F.max(amount).alias("highest_eur")).where("fact_rows > 1")
+        readers = subscribers.where(F.col("report_type") == name).drop("report_type")
+        parts.append(groups.join(readers, "region", "left").select(
+            F.lit(source).alias("table_name"), "region",
+            *(F.col(c) if c in own else F.lit(None).cast("string").alias(c) for c in ("client_name", "portfolio_type")),
+            "month_date", "fact_rows", "versions", "counted_eur", "lowest_eur", "highest_eur",
+            F.coalesce("recipients", F.lit(0)).cast("bigint").alias("recipients")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def access_review(log: DataFrame, config: DataFrame) -> DataFrame:
     """Who received report data that no active subscription entitles them to today.
 
@@ -145,3 +196,29 @@ LEFT JOIN c ON c.region IS NOT DISTINCT FROM k.region AND c.month IS NOT DISTINC
 LEFT JOIN p pp ON pp.region IS NOT DISTINCT FROM k.region AND pp.month = k.month - INTERVAL 1 MONTH
 LEFT JOIN c pc ON pc.region IS NOT DISTINCT FROM k.region AND pc.month = k.month - INTERVAL 1 MONTH
 """
+
+CLIENT_DATA_EXPOSURE_SQL = """
+WITH clients AS (SELECT client_name, region, min(month_date) AS since FROM portfolio_data GROUP BY ALL)
+SELECT client_name, c.region, since, count(l.email) AS deliveries, count(DISTINCT l.email) AS addresses,
+       min(l.delivered_at) AS first_sent_at, max(l.delivered_at) AS last_sent_at
+FROM clients c LEFT JOIN delivery_audit_log l
+  ON l.status = 'SUCCESS' AND l.report_type = 'portfolio_summary' AND l.region_filter = c.region
+     AND CAST(l.delivered_at AS DATE) >= since
+GROUP BY ALL
+"""
+
+
+def _restated_sql(table: str, report: str, amount: str, own: str) -> str:
+    keys = f"region, {own}month_date"
+    names = own or "CAST(NULL AS VARCHAR) AS client_name, CAST(NULL AS VARCHAR) AS portfolio_type, "
+    return f"""
+SELECT '{table}' AS table_name, region, {names}month_date, count(*) AS fact_rows, count(DISTINCT f) AS versions,
+       sum({amount}) AS counted_eur, min({amount}) AS lowest_eur, max({amount}) AS highest_eur,
+       (SELECT count(*) FROM recipient_config r
+        WHERE r.is_active AND r.report_type = '{report}' AND r.filter_value = f.region) AS recipients
+FROM {table} f GROUP BY {keys} HAVING count(*) > 1"""
+
+
+RESTATED_FIGURES_SQL = " UNION ALL ".join((
+    _restated_sql("portfolio_data", "portfolio_summary", "total_outstanding_eur", "client_name, portfolio_type, "),
+    _restated_sql("collection_report", "collection_report", "total_collected_eur", "")))

@@ -441,6 +441,18 @@ def payload_size(spark: SparkSession, namespace: str) -> DataFrame:
         "recipient_id", "format", "html_chars", "csv_chars", "xlsx_bytes", F.col("payload_bytes").alias("payload_size"))
 
 
+def recipient_slice_skew(spark: SparkSession, namespace: str) -> DataFrame:
+    """Recipients, fact rows and share of a run's rendered bytes per report slice; nothing is sent or logged."""
+    env, slices = _outbox(_t(spark, namespace), _cfg())
+    sized = distribution.payload_sizes(env, slices).where(F.col("error_message").isNull())
+    per_slice = sized.groupBy("report_type", "filter_value").agg(
+        F.count(F.lit(1)).alias("recipients"), F.coalesce(F.max("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.sum(F.col("payload_bytes").cast("bigint")).alias("rendered_bytes"))
+    total = sized.agg(F.sum(F.col("payload_bytes").cast("bigint")).alias("_all"))
+    return per_slice.crossJoin(F.broadcast(total)).withColumn(
+        "bytes_share", F.col("rendered_bytes") / F.col("_all").cast("double")).drop("_all")
+
+
 def _run(spark: SparkSession, namespace: str, name: str, cfg, **kw) -> distribution.RunResult:
     root = fresh_dir(spark, name)
     return distribution.run_distribution(spark, _t(spark, namespace), cfg, f"{root}/work",
@@ -456,10 +468,13 @@ def audit_rows(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def dispatch_outbox(spark: SparkSession, namespace: str) -> DataFrame:
-    """Dispatch results of a live run: one row per staged live message."""
+    """Dispatch results of a live run: one row per staged live message.
+
+    Messages are staged for addresses on the allow-list whose report type is known.
+    """
     res = _run(spark, namespace, "dispatch", _cfg(dry_run=False, allow_list=LIVE_LIST))
-    return res.audit.where(F.col("status").isin("SUCCESS", "FAILED") & (F.col("execution_duration_ms").isNotNull())) \
-        .where(F.col("email").isin(*LIVE_LIST))
+    return res.audit.where(F.col("status").isin("SUCCESS", "FAILED") & F.col("email").isin(*LIVE_LIST)
+                           & F.col("report_type").isin(*reports.BUILT_IN))
 
 
 def resume_distribution(spark: SparkSession, namespace: str, run_ts: str = "2026-12-31 07:00:00") -> DataFrame:
@@ -480,6 +495,16 @@ def custom_report(spark: SparkSession, namespace: str) -> DataFrame:
     return _run(spark, namespace, "custom", _cfg(), registry=registry).audit
 
 
+def client_data_exposure(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return reviews.client_data_exposure(t.portfolio_data, t.delivery_audit_log)
+
+
+def restated_figures(spark: SparkSession, namespace: str) -> DataFrame:
+    t = _t(spark, namespace)
+    return reviews.restated_figures(t.recipient_config, _sources(t))
+
+
 # --- monitoring ----------------------------------------------------------------------------------
 
 def hourly_status_stream(spark: SparkSession, namespace: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from reportburst.llm.storage import read_table, stored
 from reportburst.llm.tokens import tokenizer_definition
 
-CACHED_WORDS = 300_000       # in a worker, about 100 MB; each of at most WORD_CHARS characters
+CACHED_WORDS = 200_000       # in a worker, about 65 MB; each of at most WORD_CHARS characters
 WORD_CHARS = 64
 SLICE_CHARS = 400_000        # of texts aligned at once, or one longer text
 FREQUENT_PAIRS = 1_000_000   # id pairs whose counts are sent to every task, 16 MB
@@ -356,8 +356,8 @@ def alignment_summary(docs: DataFrame, byte_level: str, model: bytes, id_col: st
 
     The counts of the most frequent id pairs are sent to every task; links of the others are joined with theirs.
     """
-    aligned = stored(align_tokens(docs, byte_level, model, id_col, text_col), "aligned")
     with _small_batches(docs.sparkSession):
+        aligned = stored(align_tokens(docs, byte_level, model, id_col, text_col), "aligned")
         counts = stored(pair_counts(aligned), "id-pairs")
     least, table = _frequent(counts, frequent_pairs)
     measures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]

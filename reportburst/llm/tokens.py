@@ -16,6 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 1_000_000  # in a worker, about 200 bytes each
+PIECE_LENGTH = 64          # longer pieces, such as sentences of languages without blanks, are seldom seen again
 # A word with the blank before it, or a run of white space without the blank that belongs to the next word.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 SPACED_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -39,9 +40,10 @@ class PieceIds(dict):
 
     def __missing__(self, piece) -> bytes:
         ids = self.encode(piece if isinstance(piece, str) else piece.decode())
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= PIECE_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
 

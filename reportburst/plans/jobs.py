@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions import formatting, stamps
-from reportburst.operators import audit, burst, delivery, exports, recipients, render, reports, reviews, xlsx
+from reportburst.operators import audit, burst, delivery, exports, history, recipients, render, reports, reviews, xlsx
 from reportburst.plans import distribution
 from reportburst.session import fresh_dir
 from reportburst.sources import schemas
@@ -326,6 +326,12 @@ def apply_recipient_requests(spark: SparkSession, namespace: str) -> DataFrame:
     return _snapshot(spark, "requests", merged.table, merged.not_found)
 
 
+def recipient_history(spark: SparkSession, namespace: str) -> DataFrame:
+    """Which subscription settings held between any two change requests."""
+    t = _t(spark, namespace)
+    return history.recipient_history(t.recipient_config, t.recipient_requests)
+
+
 def dedupe_audit_log(spark: SparkSession, namespace: str) -> DataFrame:
     root = fresh_dir(spark, "dedupe")
     log = _t(spark, namespace).delivery_audit_log

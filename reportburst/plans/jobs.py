@@ -16,7 +16,7 @@ from reportburst.plans import distribution
 from reportburst.session import fresh_dir
 from reportburst.sources import schemas
 from reportburst.sources import tables as tbl
-from reportburst.streaming import hourly
+from reportburst.streaming import hourly, outages
 
 
 def _t(spark: SparkSession, namespace: str) -> tbl.Tables:
@@ -519,6 +519,13 @@ def hourly_status_stream(spark: SparkSession, namespace: str) -> DataFrame:
                                       f"{root}/counts")
 
 
+def delivery_outages_stream(spark: SparkSession, namespace: str) -> DataFrame:
+    """Each recipient's stretches of failed attempts between deliveries."""
+    root = fresh_dir(spark, "outages")
+    return outages.run_until_caught_up(spark, hourly.log_stream(spark, namespace), f"{root}/checkpoint",
+                                       f"{root}/attempts")
+
+
 # --- reference SQL (DuckDB, over views named like the tables) ---------------------------------------
 
 def _cell_sql(expr: str, kind: str) -> str:

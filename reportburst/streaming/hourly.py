@@ -22,11 +22,14 @@ from reportburst.sources import schemas, tables
 
 
 def log_stream(spark: SparkSession, namespace: str, files_per_batch: int = 1) -> DataFrame:
-    """The delivery log of a namespace folder as a stream of its files, oldest first.
+    """The delivery log of a namespace, a database or a folder, as a stream of its files, oldest first.
 
     A single-file table (``<ns>/delivery_audit_log.parquet``) is streamed from the namespace folder
     through a file-name filter; a folder table is streamed with all its files.
     """
+    if tables._is_catalog(namespace):
+        log = spark.readStream.option("maxFilesPerTrigger", files_per_batch).table(f"{namespace}.delivery_audit_log")
+        return tables.conform(log, "delivery_audit_log")
     fs, path = tables._fs(spark, tables.table_path(namespace, "delivery_audit_log"))
     reader = (spark.readStream.schema(schemas.DELIVERY_AUDIT_LOG).option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", "false"))

@@ -160,8 +160,8 @@ def payload_sizes(env: DataFrame, slices: DataFrame, registry: dict[str, ReportS
                     .cast("int").alias("payload_bytes"))
 
 
-def audit_batch(sized: DataFrame, results: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Exactly one audit row per envelope."""
+def audit_batch(sized: DataFrame, results: DataFrame, cfg: RunConfig, *keep: str) -> DataFrame:
+    """Exactly one audit row per envelope, with the envelope columns ``keep`` after the log's own."""
     j = sized.join(results.select("_row", "sent", "error", "duration_ms"), "_row", "left")
     failed_type = F.col("error_message").isNotNull()
     live = F.col("gate") == "SEND"
@@ -178,7 +178,7 @@ def audit_batch(sized: DataFrame, results: DataFrame, cfg: RunConfig) -> DataFra
         size.cast("int").alias("file_size_bytes"), status.alias("status"),
         F.substring(error, 1, 500).alias("error_message"), cfg.stamps.ts.alias("delivered_at"),
         F.when(live & ~failed_type, F.coalesce(F.col("duration_ms"), F.lit(0))).otherwise(F.lit(0))
-         .cast("int").alias("execution_duration_ms"))
+         .cast("int").alias("execution_duration_ms"), *keep)
 
 
 def run_summary(batch: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportburst.functions import formatting, stamps
-from reportburst.operators import audit, burst, delivery, exports, history, recipients, render, reports, reviews, xlsx
+from reportburst.operators import audit, burst, delivery, entitlement, exports, history, recipients, render, reports, reviews, xlsx
 from reportburst.plans import distribution
 from reportburst.session import fresh_dir
 from reportburst.sources import schemas
@@ -506,6 +506,12 @@ def client_data_exposure(spark: SparkSession, namespace: str) -> DataFrame:
     return reviews.client_data_exposure(t.portfolio_data, t.delivery_audit_log)
 
 
+def wrongful_deliveries(spark: SparkSession, namespace: str) -> DataFrame:
+    """Reports that were sent although the recipient's settings at that moment didn't cover them."""
+    t = _t(spark, namespace)
+    return entitlement.wrongful_deliveries(t.delivery_audit_log, t.recipient_config, t.recipient_requests)
+
+
 def restated_figures(spark: SparkSession, namespace: str) -> DataFrame:
     t = _t(spark, namespace)
     return reviews.restated_figures(t.recipient_config, _sources(t))

@@ -25,7 +25,7 @@ STEPS = 4
 SPREAD = 0.3         # added to every feature's standard deviation, so that constant ones don't reject small changes
 MEDIAN_CHI2 = 4.351  # of five squared standard normal variables
 FAR_CHI2 = 40.0      # texts beyond are rejected
-SMALL_GROUP = 100    # texts; the groups of a language with fewer share one estimate
+SMALL_GROUP = 20     # texts; fewer hardly show how five statistics vary together: such groups of a language share an estimate
 FEATURES = ["x0", "x1", "x2", "x3", "x4"]
 
 

@@ -86,7 +86,8 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = TOKEN_LIMIT, id_
     if not encoder.drops_space:
         raise ValueError("words can only be counted one by one if the tokenizer lower-cases and drops white space")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sample = texts.where(F.length("text") <= SAMPLED_CHARS).select("text").limit(SAMPLED_TEXTS).toArrow().column(0).combine_chunks()
+    # take reads one partition after another until it has enough, and shuffles nothing
+    sample = pa.array([r.text for r in texts.where(F.length("text") <= SAMPLED_CHARS).select("text").take(SAMPLED_TEXTS)], pa.string())
     keys, counts = frequent_words(sample, lambda word: len(encoder.pieces[word.decode(errors="ignore")]) >> 2)
     counted = texts.mapInArrow(_count(definition, keys, counts), "id long, n_bytes long, n_tokens long")
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

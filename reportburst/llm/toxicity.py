@@ -27,7 +27,6 @@ from reportburst.llm.words import BASE, NOT_ALPHANUMERIC, Words, hash_words, mix
 EXAMPLES = 8_000
 EXAMPLE_CHARS = 20_000
 NEIGHBOURS = 15
-TERMS = 5_000          # most of them, the most telling first
 TELLING = 15.0         # least chi-squared of a term against the label
 BEGINNINGS = (4, 5, 6)  # bytes
 BLOCK = 64             # examples
@@ -94,8 +93,7 @@ class ExampleIndex:
         df = np.bincount(term, minlength=len(names))
         chi = _chi_squared(df, np.bincount(term, self.labels[example], len(names)), rate)
         chi = np.where((df > 2) & (names != 0), chi, 0)
-        chosen = np.sort(np.argsort(-chi, kind="stable")[:TERMS])
-        chosen = chosen[chi[chosen] >= TELLING]
+        chosen = np.flatnonzero(chi >= TELLING)
         self.names, self.idf = names[chosen], np.log(1 + n / np.maximum(df[chosen], 1))
         self.maybe[self.names & np.uint64(len(self.maybe) - 1)] = True
 

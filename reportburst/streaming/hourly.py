@@ -1,14 +1,11 @@
-"""Hourly delivery counts by status, maintained incrementally from the delivery log as a stream.
+"""Hourly delivery counts by status, kept up to date from the delivery log as a stream.
 
-The streaming aggregate keeps exact per-(hour, status, recipient) totals in the state store, keyed
-so that no single key is hot, and emits updated keys each micro-batch. ``foreachBatch`` appends
-those updates with their batch id to a sink folder; the hourly view keeps the newest total per key
-and sums per (hour, status). Distinct recipients stay exact without holding any per-hour set.
+Each micro-batch adds its own totals per (hour, status, recipient) to a sink folder, so its work follows its own rows and
+not the log read so far. The hourly view adds the batches up, and distinct recipients stay exact without holding any
+per-hour set.
 
-There is no watermark, because late and back-dated rows must still count in the hour they carry;
-state therefore grows with the number of distinct (hour, status, recipient) keys, which a
-RocksDB state store keeps on disk. A restart resumes from the checkpoint; a replayed batch writes
-the same totals again, which the hourly view absorbs.
+Late and back-dated rows count in the hour they carry. A restart goes on from the checkpoint, which says what rows each
+batch has. A batch that is written again has the same totals under the same number, and the view takes them once.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql import functions as F
 from reportburst.sources import schemas, tables
 
 
-def log_stream(spark: SparkSession, namespace: str, files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, namespace: str, files_per_batch: int = 64) -> DataFrame:
     """The delivery log of a namespace, a database or a folder, as a stream of its files, oldest first.
 
     A single-file table (``<ns>/delivery_audit_log.parquet``) is streamed from the namespace folder
@@ -38,36 +35,37 @@ def log_stream(spark: SparkSession, namespace: str, files_per_batch: int = 1) ->
     return reader.option("pathGlobFilter", "delivery_audit_log.parquet").parquet(namespace)
 
 
-def per_key_totals(stream: DataFrame) -> DataFrame:
-    """Streaming totals per (hour window, status, recipient): rows and rows with an error."""
-    return stream.groupBy(F.window("delivered_at", "1 hour").alias("w"), "status", "recipient_id").agg(
+def per_key_totals(log: DataFrame) -> DataFrame:
+    """Totals per (hour window, status, recipient): rows and rows with an error."""
+    return log.groupBy(F.window("delivered_at", "1 hour").alias("w"), "status", "recipient_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count("error_message").alias("errors"))
 
 
 def _sink_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status",
-                     "recipient_id", "rows", "errors", F.lit(batch_id).cast("bigint").alias("batch_id")) \
+        per_key_totals(batch).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "recipient_id", "rows",
+            "errors", F.lit(batch_id).cast("bigint").alias("batch_id")) \
             .write.mode("errorifexists").parquet(f"{sink}/b={batch_id:09d}-{uuid.uuid4().hex[:8]}")
     return write
 
 
 def start(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
     """Start the incremental count; with ``available_now`` it stops once all files are read."""
-    writer = per_key_totals(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_sink_writer(sink))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_sink_writer(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def hourly_view(spark: SparkSession, sink: str) -> DataFrame:
-    """Current hourly counts from the sink: newest total per key, summed per (hour, status)."""
-    updates = spark.read.option("recursiveFileLookup", "true").parquet(sink)
-    latest = updates.groupBy("window_start", "window_end", "status", "recipient_id").agg(
-        F.max(F.struct("batch_id", "rows", "errors")).alias("t"))
-    return latest.groupBy("window_start", "window_end", "status").agg(
-        F.sum("t.rows").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("recipients"),
-        (F.sum("t.errors") / F.sum("t.rows")).alias("error_share"))
+    """Current hourly counts from the sink: each batch once, added up per (hour, status)."""
+    keys = ["window_start", "window_end", "status", "recipient_id"]
+    written = spark.read.option("recursiveFileLookup", "true").parquet(sink)
+    batches = written.groupBy(*keys, "batch_id").agg(F.max(F.struct("rows", "errors")).alias("t"))
+    totals = batches.groupBy(*keys).agg(F.sum("t.rows").alias("rows"), F.sum("t.errors").alias("errors"))
+    return totals.groupBy("window_start", "window_end", "status").agg(
+        F.sum("rows").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("recipients"),
+        (F.sum("errors") / F.sum("rows")).alias("error_share"))
 
 
 def run_until_caught_up(spark: SparkSession, stream: DataFrame, checkpoint: str, sink: str) -> DataFrame:

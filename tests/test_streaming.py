@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from reportburst.session import fresh_dir
 from reportburst.sources import schemas
 from reportburst.streaming import hourly
 from tests.conftest import data_dir
@@ -33,3 +36,19 @@ def test_hourly_counts_survive_a_restart(spark):
     assert got.keys() == truth.keys()
     for k, (n, rc, es) in truth.items():
         assert got[k][0] == n and got[k][1] == rc and abs(got[k][2] - es) < 1e-12
+
+
+def test_batches_hold_no_state_and_count_once_when_written_again(spark):
+    # made-up log rows
+    rows = [(7, datetime(2026, 3, 1, 9, m), status, error) for m, status, error in
+            ((0, "FAILED", "no route"), (5, "FAILED", None), (9, "SUCCESS", None))]
+    log = spark.createDataFrame(rows, "recipient_id bigint, delivered_at timestamp_ntz, status string, error_message string")
+    root = fresh_dir(spark, "hourly-test")
+    for _ in range(2):
+        log.coalesce(1).write.mode("append").parquet(f"{root}/log")
+        stream = spark.readStream.schema(log.schema).parquet(f"{root}/log")
+        hourly.run_until_caught_up(spark, stream, f"{root}/checkpoint", f"{root}/sink")
+    assert not os.path.exists(f"{root.removeprefix('file:')}/checkpoint/state")  # a state store would grow with the log
+    hourly._sink_writer(f"{root}/sink")(log, 1)  # as after a restart in the middle of the second batch
+    got = {r.status: (r.deliveries, r.recipients, r.error_share) for r in hourly.hourly_view(spark, f"{root}/sink").collect()}
+    assert got == {"FAILED": (4, 1, 0.5), "SUCCESS": (2, 1, 0.0)}

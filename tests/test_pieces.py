@@ -45,3 +45,17 @@ def test_recipients_share_a_large_slice_held_in_pieces(spark):
     assert zipfile.ZipFile(io.BytesIO(files[3])).testzip() is None and xlsx.read_back(files[3])[2] == n
     assert sizes[0].csv_chars == len(files[0].decode()) and sizes[3].xlsx_bytes == len(files[3])
     assert files[6] is None and files[7].decode() == render.csv_header(PORTFOLIO)
+
+
+def test_long_messages_are_stored_in_parts(spark):
+    staged = spark.range(2).select(  # made-up messages
+        F.col("id").alias("_row"), F.col("id").alias("recipient_id"), F.lit("DEL-1").alias("delivery_id"),
+        F.lit("a@example.com").alias("email"), F.when(F.col("id") == 0, "Report").otherwise("two\nlines").alias("subject"),
+        F.lit("<p>-</p>").alias("html"), F.repeat(F.lit("1,2\r\n"), F.lit(2000)).alias("csv"),
+        F.lit(None).cast("binary").alias("xlsx"), F.lit("r.csv").alias("attachment_name"))
+    whole = delivery.build_messages(staged, "reports@example.com").where("_row = 0").first().message
+    rows = sorted(delivery.build_messages(staged, "reports@example.com", 1000).collect(), key=lambda r: (r._row, r.part))
+    parts = [r for r in rows if r._row == 0]
+    assert [r.part for r in parts] == list(range(len(parts))) and max(len(r.message) for r in parts) == 1000
+    assert b"".join(r.message for r in parts) == whole
+    assert [(r.message, r.part) for r in rows if r._row == 1] == [(None, 0)] and rows[-1].error

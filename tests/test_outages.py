@@ -63,3 +63,12 @@ def test_log_of_a_database_is_read_as_a_stream(spark):
                          plain([tuple(r) for r in log.select("recipient_id", "delivered_at", "status").collect()]))
     finally:
         spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def test_attempts_are_shuffled_once_into_partitions_that_are_not_merged(spark):
+    stored = spark.createDataFrame([(i % 40, datetime(2026, 3, 1 + i % 20), 1 + i % 3 // 2) for i in range(800)], outages.ATTEMPTS)
+    found = outages.outages(stored)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final = plan[:plan.index("== Initial Plan ==")]
+    assert "REPARTITION_BY_NUM" in final and "ENSURE_REQUIREMENTS" not in final and "coalesced" not in final

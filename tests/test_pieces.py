@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import random
 import zipfile
 from datetime import datetime
 from email import message_from_bytes, policy
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from reportburst.operators import delivery, render, xlsx
@@ -30,6 +33,7 @@ def test_recipients_share_a_large_slice_held_in_pieces(spark):
     slices, pieces = distribution.stage_documents(
         who, {PORTFOLIO.source: facts, COLLECTION.source: other}, fresh_dir(spark, "pieces-test"))
     assert sorted(r.rows for r in pieces.collect()) == [5, render.CHUNK_ROWS, render.CHUNK_ROWS]
+    assert pieces.select(F.input_file_name()).distinct().count() > 1  # made by several tasks
 
     cfg = distribution.RunConfig(datetime(2027, 1, 4, 7), dry_run=False, allow_list=delivery.EVERYONE)
     env = distribution.envelopes(who, slices, cfg)
@@ -47,6 +51,15 @@ def test_recipients_share_a_large_slice_held_in_pieces(spark):
     assert files[6] is None and files[7].decode() == render.csv_header(PORTFOLIO)
 
 
+def test_pieces_are_stored_in_small_row_groups(spark):
+    made_up = F.udf(lambda i: random.Random(i).randbytes(1 << 20), "binary")
+    path = fresh_dir(spark, "row-groups-test")
+    render.write_pieces(spark.range(0, 48, 1, 1).select("id", made_up("id").alias("sheet")), path)
+    file = pq.ParquetFile(urlparse(spark.read.parquet(path).inputFiles()[0]).path).metadata
+    sizes = [file.row_group(i).total_byte_size for i in range(file.num_row_groups)]
+    assert file.num_rows == 48 and max(sizes) <= 4 * render.BATCH_BYTES
+
+
 def test_long_messages_are_stored_in_parts(spark):
     staged = spark.range(2).select(  # made-up messages
         F.col("id").alias("_row"), F.col("id").alias("recipient_id"), F.lit("DEL-1").alias("delivery_id"),

@@ -62,3 +62,14 @@ def test_no_requests_leave_the_given_versions(spark):
     cfg = spark.read.parquet(f"{root}/recipient_config.parquet").select(*COLS)
     got = history.recipient_history(cfg, spark.createDataFrame([], schemas.RECIPIENT_REQUESTS)).collect()
     assert_same_rows([tuple(r) for r in got], [(*r, None, None) for r in cfg.collect()])
+
+
+def test_alternating_bulk_changes_are_not_paired_with_rows_before_the_result(spark):
+    root = data_dir("sf0.001")
+    cfg = spark.read.parquet(f"{root}/recipient_config.parquet").select(*COLS)
+    empty = dict.fromkeys(schemas.columns("recipient_requests"))
+    feed = [{**empty, "request_seq": i, "action": "bulk_toggle", "is_active": i % 2 == 0, "requested_at": datetime(2026, 7, 1)}
+            for i in range(1, 31)]
+    req = spark.createDataFrame([tuple(q.values()) for q in feed], schemas.RECIPIENT_REQUESTS)
+    assert history.stretches(cfg, req, history.bulk_changes(req)).count() == cfg.count()
+    assert history.recipient_history(cfg, req).count() == 30 * cfg.count() + cfg.where("is_active").count()
